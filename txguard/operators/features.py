@@ -16,7 +16,7 @@ never before (see :func:`features_for_date_range` for the exact way to
 compute a date range only).
 
 Terminal frames are computed on hourly totals per terminal and joined back:
-broadcast when the hourly table is proven small, a shuffle join otherwise.
+broadcast when the hourly table is small, a shuffle join otherwise.
 Customer frames use :func:`txguard.operators.windows.trailing_totals`.
 """
 
@@ -28,10 +28,6 @@ from pyspark.sql import functions as F
 from txguard import schemas as S
 from txguard.functions import time as tf
 from txguard.operators.windows import bucket_frame_sums, trailing_totals
-from txguard.session import materialize
-
-# Hourly terminal tables up to this many rows are broadcast to the join.
-TERMINAL_BROADCAST_ROWS = 1_000_000
 
 
 def add_time_columns(df: DataFrame, ts_from: str = "tx_datetime") -> DataFrame:
@@ -59,13 +55,13 @@ def customer_spend_windows(
     df: DataFrame, window_days=S.WINDOW_DAYS, block_seconds: int = 3600
 ) -> DataFrame:
     """Add trailing count and mean amount per customer for each window."""
-    with_t = df.withColumn("_t", tf.epoch_second("tx_datetime"))
+    with_t = df.select("*", tf.epoch_second("tx_datetime").alias("_t"))
     lookbacks = {f"c{w}": w * tf.SECONDS_PER_DAY for w in window_days}
     totals = trailing_totals(with_t, "customer_id", "_t", "tx_amount", lookbacks, block_seconds)
     cols = [F.col(c) for c in df.columns]
     for w in window_days:
-        n, s, inf = F.col(f"c{w}_n"), F.col(f"c{w}_sum"), F.col(f"c{w}_inf")
-        mean = F.when(inf > 0, F.lit(float("inf"))).otherwise(s / n)
+        n, s = F.col(f"c{w}_n"), F.col(f"c{w}_sum")
+        mean = s / n
         cols += [n.alias(S.customer_count_col(w)), mean.alias(S.customer_avg_col(w))]
     return totals.select(*cols)
 
@@ -123,20 +119,16 @@ def _terminal_columns(window_days, kind: str) -> list[Column]:
     return cols
 
 
-def join_hourly(
-    df: DataFrame, hourly: DataFrame, broadcast_rows: int = TERMINAL_BROADCAST_ROWS
-) -> DataFrame:
+def join_hourly(df: DataFrame, hourly: DataFrame) -> DataFrame:
     """Attach hourly terminal columns to each transaction of that hour.
 
-    The hourly table is materialized first, which gives its exact size: up to
-    ``broadcast_rows`` rows it is broadcast and the transactions are not
-    shuffled; above, both sides are shuffled on (terminal, hour), a key that
-    splits even the busiest terminal into one part per hour.
+    The join key (terminal, hour) splits even the busiest terminal into one
+    part per hour. Catalyst broadcasts the hourly table when its estimated
+    size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+    execution re-checks with the measured size of the aggregate; above the
+    threshold both sides are shuffled on the key instead.
     """
-    hourly = materialize(hourly)
-    if hourly.count() <= broadcast_rows:
-        hourly = F.broadcast(hourly)
-    keyed = df.withColumn("_h", tf.epoch_hour(tf.epoch_second("tx_datetime")))
+    keyed = df.select("*", tf.epoch_hour(tf.epoch_second("tx_datetime")).alias("_h"))
     return keyed.join(hourly, ["terminal_id", "_h"], "inner").drop("_h")
 
 
@@ -145,7 +137,6 @@ def terminal_windows(
     kind: str = "risk",
     window_days=S.WINDOW_DAYS,
     delay_days: int = S.LABEL_DELAY_DAYS,
-    broadcast_rows: int = TERMINAL_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add terminal frame columns of one ``kind`` to each transaction.
 
@@ -155,7 +146,7 @@ def terminal_windows(
     """
     frames = terminal_frames(terminal_hour_totals(df), window_days, delay_days)
     hourly = frames.select("terminal_id", "_h", *_terminal_columns(window_days, kind))
-    return join_hourly(df, hourly, broadcast_rows)
+    return join_hourly(df, hourly)
 
 
 def build_features(
@@ -163,16 +154,15 @@ def build_features(
     window_days=S.WINDOW_DAYS,
     delay_days: int = S.LABEL_DELAY_DAYS,
     block_seconds: int = 3600,
-    broadcast_rows: int = TERMINAL_BROADCAST_ROWS,
 ) -> DataFrame:
     """The feature table: the nine clean columns, time parts and 12 windows.
 
-    ``clean`` is scanned twice (hourly terminal totals, then the main pass),
-    so pass a stored table or a checkpoint rather than a long lineage.
+    One plan: ``clean`` feeds the customer blocks, the ghost rows and the
+    hourly terminal totals, and Spark computes a shuffle they share once.
     """
     timed = add_time_columns(clean.select(*S.RAW_COLUMNS))
     spend = customer_spend_windows(timed, window_days, block_seconds)
-    risk = terminal_windows(spend, "risk", window_days, delay_days, broadcast_rows)
+    risk = terminal_windows(spend, "risk", window_days, delay_days)
     columns = [*S.RAW_COLUMNS, "ts", "year", "month", "day", "is_weekend", "is_night"]
     columns += [c for w in window_days for c in (S.customer_count_col(w), S.customer_avg_col(w))]
     columns += [c for w in window_days for c in (S.terminal_count_col(w), S.terminal_risk_col(w))]
@@ -199,7 +189,6 @@ def features_for_date_range(
     window_days=S.WINDOW_DAYS,
     delay_days: int = S.LABEL_DELAY_DAYS,
     block_seconds: int = 3600,
-    broadcast_rows: int = TERMINAL_BROADCAST_ROWS,
 ) -> DataFrame:
     """Feature rows with ``start <= ts <= end``, reading only needed history.
 
@@ -215,5 +204,5 @@ def features_for_date_range(
     needed = clean.where(
         (F.col("tx_datetime") >= lo) & (F.col("tx_datetime") < end_ts + F.expr("INTERVAL 1 SECOND"))
     )
-    feats = build_features(needed, window_days, delay_days, block_seconds, broadcast_rows)
+    feats = build_features(needed, window_days, delay_days, block_seconds)
     return feats.where(F.col("ts").between(tf.parse_utc(start), end_ts))

@@ -14,9 +14,9 @@ task becomes the job. The two primitives here avoid both problems:
     so the difference is exact.
 
 :func:`trailing_totals`
-    Count, sum and count of infinite values over ``[t - L, t]`` at the grain
-    of the input (seconds), for lookbacks ``L`` that are multiples of a block
-    (an hour by default). A frame is split into
+    Count and sum over ``[t - L, t]`` at the grain of the input (seconds),
+    for lookbacks ``L`` that are multiples of a block (an hour by default).
+    A frame is split into
 
     * the end block, rows of the row's own block up to ``t``: a running sum
       within (key, block);
@@ -28,20 +28,35 @@ task becomes the job. The two primitives here avoid both problems:
       after ``t``.
 
     Every shuffle is keyed by (key, block), so a hot key is spread over the
-    blocks of its time span. Sums are sums of subsets of the inputs, never
-    differences of large running totals, so double precision is that of
-    summing the frame directly; infinite values are counted apart so that
-    they never meet a subtraction.
+    blocks of its time span. Infinite values are counted apart from the
+    finite sums that are subtracted, so a difference never meets Inf - Inf.
+
+Window expressions are written as SQL text: one parse per expression
+instead of a chain of column calls, which keeps planning time small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txguard.functions.time import floor_div
 
 
+def _running(measure: str, partition: str, order: str, upper: str) -> str:
+    """``coalesce(sum(measure) OVER (... RANGE UNBOUNDED PRECEDING .. upper), 0)``."""
+    return (
+        f"coalesce(sum({measure}) OVER (PARTITION BY {partition} ORDER BY {order} "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {upper}), 0)"
+    )
+
+
+def _bound(offset: int) -> str:
+    if offset == 0:
+        return "CURRENT ROW"
+    return f"{-offset} PRECEDING" if offset < 0 else f"{offset} FOLLOWING"
+
+
 def bucket_frame_sums(
     buckets: DataFrame,
     key: str,
@@ -54,28 +69,19 @@ def bucket_frame_sums(
     ``buckets`` has one row per (key, order). Output columns are named
     ``<label>_<measure>``; an empty frame sums to 0.
     """
-    out = buckets
-    by_order = Window.partitionBy(key).orderBy(order)
+    exprs = ["*"]
     for label, (lo, hi) in frames.items():
-        upto_hi = by_order.rangeBetween(Window.unboundedPreceding, hi)
-        before_lo = by_order.rangeBetween(Window.unboundedPreceding, lo - 1)
         for m in measures:
-            out = out.withColumn(
-                f"{label}_{m}",
-                (
-                    F.coalesce(F.sum(m).over(upto_hi), F.lit(0))
-                    - F.coalesce(F.sum(m).over(before_lo), F.lit(0))
-                ).cast("long"),
-            )
-    return out
-
+            upto_hi = _running(m, key, order, _bound(hi))
+            before_lo = _running(m, key, order, _bound(lo - 1))
+            exprs.append(f"CAST({upto_hi} - {before_lo} AS BIGINT) AS {label}_{m}")
+    return buckets.selectExpr(*exprs)
 
-def _finite(value: Column) -> Column:
-    return F.when(F.isnan(value) | (F.abs(value) != F.lit(float("inf"))), value).otherwise(F.lit(0.0))
 
-
-def _infinite(value: Column) -> Column:
-    return (F.abs(value) == F.lit(float("inf"))).cast("long")
+def _payload_type(df: DataFrame) -> str:
+    """The DDL type of a struct holding every column of ``df``."""
+    fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in df.schema.fields)
+    return f"STRUCT<{fields}>"
 
 
 def trailing_totals(
@@ -86,94 +92,92 @@ def trailing_totals(
     lookbacks: dict[str, int],
     block: int = 3600,
 ) -> DataFrame:
-    """For each row: rows, finite sum and infinite count of ``value`` over the
-    rows of the same ``key`` with ``time`` in ``[t - L, t]`` (both ends
-    included, so the row and its same-time peers count).
+    """For each row: row count and sum of ``value`` over the rows of the same
+    ``key`` with ``time`` in ``[t - L, t]`` (both ends included, so the row
+    and its same-time peers count).
 
     ``time`` is an integer column (e.g. epoch seconds); every lookback ``L``
-    must be a positive multiple of ``block``. Adds ``<label>_n`` (long),
-    ``<label>_sum`` (double, infinite values excluded) and ``<label>_inf``
-    (long) for each label of ``lookbacks``; all input columns are kept.
+    must be a positive multiple of ``block``. Adds ``<label>_n`` (long) and
+    ``<label>_sum`` (double; infinite when an infinite value is in the frame)
+    for each label of ``lookbacks``; all input columns are kept. Values are
+    expected to be finite or positive infinity (amounts after cleaning).
     """
     for label, lookback in lookbacks.items():
         if lookback <= 0 or lookback % block:
             raise ValueError(f"lookback {label}={lookback} is not a positive multiple of {block}")
-
+    labels = list(lookbacks)
     cols = df.columns
-    v = F.col(value).cast("double")
+    payload = _payload_type(df)
+
     base = df.select(
         F.col(key).alias("_key"),
         floor_div(F.col(time), block).alias("_b"),
         F.col(time).cast("long").alias("_t"),
-        _finite(v).alias("_v"),
-        _infinite(v).alias("_i"),
+        F.col(value).cast("double").alias("_x"),
         F.struct(*cols).alias("_p"),
+    ).selectExpr(
+        "_key",
+        "_b",
+        "_t",
+        "_x",
+        "CASE WHEN _x = double('inf') THEN 0.0 ELSE _x END AS _v",
+        "CAST(_x = double('inf') AS BIGINT) AS _i",
+        "_p",
     )
-    labels = list(lookbacks)
 
-    # Real rows (kind 0) and one ghost per lookback (kind k), shifted by L.
-    parts = [base.withColumn("_k", F.lit(0))]
+    # Real rows (kind 0) and one ghost per lookback (kind k), shifted by L,
+    # generated from a single scan; ghosts carry no payload. A ghost at g
+    # sorts at -2g and a real row at t at -2t + 1, so the frame of rows
+    # strictly before a real row holds the ghosts at or after t (the start
+    # partial, never subtracted from) and the real rows strictly after t (the
+    # end partial is the block's real rows minus those).
+    copies = ["named_struct('_k', 0, '_b', _b, '_o', -2 * _t + 1, '_p', _p)"]
     for k, label in enumerate(labels, start=1):
         shift = lookbacks[label]
-        parts.append(
-            base.select(
-                "_key",
-                (F.col("_b") + F.lit(shift // block)).alias("_b"),
-                (F.col("_t") + F.lit(shift)).alias("_t"),
-                "_v",
-                "_i",
-                F.lit(None).cast(base.schema["_p"].dataType).alias("_p"),
-                F.lit(k).alias("_k"),
-            )
+        copies.append(
+            f"named_struct('_k', {k}, '_b', _b + {shift // block}, '_o', -2 * (_t + {shift}), "
+            f"'_p', CAST(NULL AS {payload}))"
+        )
+    union = base.selectExpr("_key", "_x", "_v", "_i", f"inline(array({', '.join(copies)}))")
+
+    part = "_key, _b"
+    partials = []
+    for m, n in (("1", "n"), ("_v", "s"), ("_i", "i")):
+        real_m = f"CASE WHEN _k = 0 THEN {m} END"
+        partials.append(
+            f"{_running(real_m, part, '_o', 'UNBOUNDED FOLLOWING')} - {_running(real_m, part, '_o', '1 PRECEDING')} AS _end_{n}"
         )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-
-    in_block = Window.partitionBy("_key", "_b").orderBy("_t")
-    upto_t = in_block.rangeBetween(Window.unboundedPreceding, 0)
-    before_t = in_block.rangeBetween(Window.unboundedPreceding, -1)
-    whole = in_block.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def kind_sum(k: int, measure: Column, frame) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("_k") == k, measure)).over(frame), F.lit(0))
-
-    one = F.lit(1).cast("long")
-    partial_cols = [
-        kind_sum(0, one, upto_t).alias("_end_n"),
-        kind_sum(0, F.col("_v"), upto_t).alias("_end_s"),
-        kind_sum(0, F.col("_i"), upto_t).alias("_end_i"),
-    ]
     for k, label in enumerate(labels, start=1):
-        for m, measure in (("n", one), ("s", F.col("_v")), ("i", F.col("_i"))):
-            partial_cols.append(
-                (kind_sum(k, measure, whole) - kind_sum(k, measure, before_t)).alias(f"_start_{label}_{m}")
-            )
-    partials = union.select("_key", "_b", "_k", "_p", *partial_cols).where(F.col("_k") == 0)
+        partials.append(f"{_running(f'CASE WHEN _k = {k} THEN 1 END', part, '_o', '1 PRECEDING')} AS _start_{label}_n")
+        partials.append(
+            f"CAST({_running(f'CASE WHEN _k = {k} THEN _x END', part, '_o', '1 PRECEDING')} AS DOUBLE) AS _start_{label}_s"
+        )
+    real = union.selectExpr("_key", "_b", "_k", "_p", *partials).where("_k = 0")
 
-    # Full blocks strictly between the start and the end block.
+    # Full blocks strictly between the start and the end block, as the
+    # difference of running totals over per-(key, block) totals: blocks up to
+    # b - 1 minus blocks up to b - span.
     blocks = base.groupBy("_key", "_b").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_v").alias("s"), F.sum("_i").alias("i")
     )
-    by_block = Window.partitionBy("_key").orderBy("_b")
-    mid_cols = []
+    middle = ["_key", "_b"]
     for label in labels:
         span = lookbacks[label] // block
-        if span <= 1:
-            for m in ("n", "s", "i"):
-                mid_cols.append(F.lit(0).cast("double" if m == "s" else "long").alias(f"_mid_{label}_{m}"))
-            continue
-        frame = by_block.rangeBetween(-(span - 1), -1)
-        for m in ("n", "s", "i"):
-            col = F.coalesce(F.sum(m).over(frame), F.lit(0))
-            mid_cols.append(col.cast("double" if m == "s" else "long").alias(f"_mid_{label}_{m}"))
-    middle = blocks.select("_key", "_b", *mid_cols)
-
-    joined = partials.join(middle, ["_key", "_b"], "inner")
-    out_cols = [F.col(f"_p.{c}").alias(c) for c in cols]
+        for m, kind in (("n", "BIGINT"), ("s", "DOUBLE"), ("i", "BIGINT")):
+            if span <= 1:
+                middle.append(f"CAST(0 AS {kind}) AS _mid_{label}_{m}")
+                continue
+            before_b = _running(m, "_key", "_b", "1 PRECEDING")
+            upto_start = _running(m, "_key", "_b", f"{span} PRECEDING")
+            middle.append(f"CAST({before_b} - {upto_start} AS {kind}) AS _mid_{label}_{m}")
+    mids = blocks.selectExpr(*middle)
+
+    joined = real.join(mids, ["_key", "_b"], "inner")
+    out = [f"_p.`{c}` AS `{c}`" for c in cols]
     for label in labels:
-        for m, end in (("n", "_end_n"), ("sum", "_end_s"), ("inf", "_end_i")):
-            short = {"n": "n", "sum": "s", "inf": "i"}[m]
-            total = F.col(end) + F.col(f"_start_{label}_{short}") + F.col(f"_mid_{label}_{short}")
-            out_cols.append(total.cast("double" if m == "sum" else "long").alias(f"{label}_{m}"))
-    return joined.select(*out_cols)
+        n = f"_end_n + _start_{label}_n + _mid_{label}_n"
+        total = f"_end_s + _start_{label}_s + _mid_{label}_s"
+        inf = f"_end_i + _mid_{label}_i"
+        out.append(f"CAST({n} AS BIGINT) AS {label}_n")
+        out.append(f"CAST(CASE WHEN {inf} > 0 THEN double('inf') ELSE {total} END AS DOUBLE) AS {label}_sum")
+    return joined.selectExpr(*out)

@@ -2,10 +2,10 @@
 features, load model versions.
 
 A data folder holds one Parquet table per name (``tx_raw.parquet``,
-``model_versions.parquet`` and so on). Cleaned transactions and feature
-tables are checkpointed into the shared folder before they are used more
-than once, which cuts their lineage: a lost executor re-reads the
-checkpoint instead of redoing the deduplication and window shuffles.
+``model_versions.parquet`` and so on). A feature table that is scanned
+several times (model fitting, several metrics) is written to the shared
+folder first, which cuts its lineage: a lost executor re-reads the table
+instead of redoing the deduplication and window shuffles.
 """
 
 from __future__ import annotations
@@ -25,14 +25,25 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean transactions of ``tx_raw``, checkpointed."""
-    return materialize(cleaning.clean_transactions(raw_transactions(spark, data_dir)))
+    """Clean transactions of ``tx_raw``."""
+    return cleaning.clean_transactions(raw_transactions(spark, data_dir))
 
 
-def feature_table(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
-    """The feature table of ``tx_raw``; checkpointed when ``persist``."""
-    feats = features.build_features(clean_table(spark, data_dir))
-    return materialize(feats) if persist else feats
+def stored_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions written to the shared folder and read back.
+
+    The feature build reads the clean rows three times (customer blocks,
+    ghost rows, hourly terminal totals); a stored table makes the
+    deduplication run once, as the clean job's output does in production.
+    """
+    return materialize(clean_table(spark, data_dir), "clean")
+
+
+def feature_table(spark: SparkSession, data_dir: str, persist: bool = False) -> DataFrame:
+    """The feature table of ``tx_raw``; written to the shared folder and read
+    back when ``persist`` (for callers that scan it several times)."""
+    feats = features.build_features(stored_clean_table(spark, data_dir))
+    return materialize(feats, "features") if persist else feats
 
 
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def record_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train(spark: SparkSession, data_dir: str):
     return jobs.train_job(
         spark,
-        feature_table(spark, data_dir),
+        feature_table(spark, data_dir, persist=True),
         work_path(spark, "models"),
         work_path(spark, "metrics"),
         known_versions=model_versions(spark, data_dir),
@@ -115,7 +115,7 @@ def record_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, models.FittedModel]:
-    feats = feature_table(spark, data_dir)
+    feats = feature_table(spark, data_dir, persist=True)
     train = materialize(selection.filter_time_range(feats, *S.TRAIN_RANGE))
     return feats, models.fit_classifier(train)
 

@@ -54,12 +54,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used where a result is read several times (model fitting, size checks)
-    so that a lost executor re-reads the checkpoint instead of recomputing
-    the shuffles behind it.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage where a result is read several times (model fitting,
+    size checks, metrics over one scored table): a lost executor re-reads
+    the table instead of recomputing the shuffles behind it. The result is
+    computed once, stored columnar and compressed, and later reads get
+    column pruning, filter pushdown and exact size statistics.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "stages", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
