@@ -7,7 +7,7 @@ second. Ranges filter feature rows after the windows are computed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txguard import schemas as S
@@ -57,7 +57,8 @@ def order_by_time(df: DataFrame, order=("ts", "transaction_id"), partitions: int
     partitioned on ``order`` and sorted within each part, the sorted table is
     checkpointed (so every later read sees the same parts), the parts are
     counted, and each row's position is its part's offset plus its index in
-    the part. Only one count per part reaches the driver.
+    the part. Only one count per part reaches the driver; the output is then
+    range-sorted on the position.
     """
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = materialize(
@@ -78,7 +79,10 @@ def order_by_time(df: DataFrame, order=("ts", "transaction_id"), partitions: int
     pos = F.element_at(F.array(*[F.lit(o) for o in offsets or [0]]), idx) + (
         F.col("_row") - F.element_at(F.array(*[F.lit(f) for f in firsts or [0]]), idx)
     ) + 1
-    return parts.select(pos.cast("long").alias("position"), *df.columns)
+    ranked = parts.select(pos.cast("long").alias("position"), *df.columns)
+    # Reading the stored parts back does not keep their order; a range sort
+    # on the position restores it without gathering rows in one task.
+    return ranked.orderBy("position")
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -137,7 +141,6 @@ def fraud_rate_by_split(df: DataFrame, ranges: dict[str, tuple[str, str]] | None
 
 
 __all__ = [
-    "Window",
     "class_counts",
     "daily_class_counts",
     "filter_time_range",

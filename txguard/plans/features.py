@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from txguard import schemas as S
 from txguard.operators import features, models, selection
 from txguard.plans import jobs
-from txguard.plans.common import clean_table, feature_table, raw_transactions
+from txguard.plans.common import clean_table, feature_table, raw_transactions, stored_clean_table
 from txguard.session import work_path
 from txguard.sources.tables import write_parquet
 
 
 def customer_spend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_table(spark, data_dir)
+    clean = stored_clean_table(spark, data_dir)
     cols = ["transaction_id", "customer_id"]
     for w in S.WINDOW_DAYS:
         cols += [S.customer_count_col(w), S.customer_avg_col(w)]
@@ -28,9 +28,10 @@ def customer_spend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _terminal(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    clean = clean_table(spark, data_dir).select("transaction_id", "terminal_id", "tx_datetime", "tx_fraud")
+    clean = stored_clean_table(spark, data_dir).select("transaction_id", "terminal_id", "tx_datetime", "tx_fraud")
     out = features.terminal_windows(clean, kind)
-    return out.drop("tx_datetime", "tx_fraud")
+    added = [c for c in out.columns if c not in clean.columns]
+    return out.select("transaction_id", "terminal_id", *added)
 
 
 def terminal_recent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,10 @@ def filter_time_range(
     start: str = S.VALIDATION_RANGE[0],
     end: str = S.VALIDATION_RANGE[1],
 ) -> DataFrame:
-    return selection.filter_time_range(feature_table(spark, data_dir, persist=False), start, end)
+    rows = selection.filter_time_range(feature_table(spark, data_dir, persist=False), start, end)
+    windows = [c for w in S.WINDOW_DAYS for c in (S.customer_count_col(w), S.customer_avg_col(w))]
+    windows += [c for w in S.WINDOW_DAYS for c in (S.terminal_count_col(w), S.terminal_risk_col(w))]
+    return rows.select("transaction_id", "ts", *windows)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +95,10 @@ def features_for_date_range(
     clean_path = work_path(spark, "features_for_date_range", "clean")
     write_parquet(clean_table(spark, data_dir), clean_path)
     clean = spark.read.parquet(clean_path)
-    return features.features_for_date_range(clean, start, end)
+    return features.features_for_date_range(clean, start, end).select(
+        "transaction_id", "ts", "tx_amount", "tx_fraud", "is_weekend", "is_night",
+        S.customer_count_col(30), S.customer_avg_col(30), S.terminal_count_col(30), S.terminal_risk_col(30),
+    )
 
 
 def sample_scoring_rows(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
