@@ -4,6 +4,7 @@ after new files land neither loses nor repeats rows."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +14,10 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 from txguard import schemas as S
 from txguard.operators import cleaning
-from txguard.sources import csv as csv_source
 from txguard.plans import cleaning as cleaning_plans
 from txguard.plans import messages_sql, streams
 from txguard.plans.common import registered_model
+from txguard.sources import csv as csv_source
 from txguard.streaming import cleaning as stream_cleaning
 from txguard.streaming import scoring as stream_scoring
 
@@ -37,8 +38,11 @@ def test_clean_csv_stream_keeps_one_row_per_batch_id(spark, scale):
     streamed = streams.clean_csv_stream(spark, folder)
     batch = cleaning_plans.clean_csv_files(spark, folder)
     assert streamed.count() == streamed.select("transaction_id").distinct().count()
-    ids = lambda df: sorted(r[0] for r in df.select("transaction_id").collect())
-    assert ids(streamed) == ids(batch)
+    assert _ids(streamed) == _ids(batch)
+
+
+def _ids(df):
+    return sorted(r[0] for r in df.select("transaction_id").collect())
 
 
 def _split_into_files(source: str, target: str, parts: int) -> list[str]:
@@ -68,10 +72,10 @@ def test_scoring_stream_restart_emits_only_new_messages(spark, tmp_path):
         stream_scoring.start_table_sink(scored, out, ck, trigger=RUN_TO_END).awaitTermination()
         return spark.read.schema(scored.schema).parquet(out)
 
-    os.rename(parts[0], landing / "part-0.parquet")
+    shutil.copy(parts[0], landing / "part-0.parquet")
     first = run().count()
-    os.rename(parts[1], landing / "part-1.parquet")
-    os.rename(parts[2], landing / "part-2.parquet")
+    shutil.copy(parts[1], landing / "part-1.parquet")
+    shutil.copy(parts[2], landing / "part-2.parquet")
     final = run()
     assert first < final.count() == spark.read.parquet(os.path.join(folder, "score_messages.parquet")).count()
     assert final.select("record_id").distinct().count() == final.count()
@@ -93,7 +97,7 @@ def test_clean_csv_stream_restart_never_repeats_an_id(spark, tmp_path):
         return spark.read.schema(S.RAW_SCHEMA).parquet(out)
 
     for i, path in enumerate(parts):
-        os.rename(path, landing / f"part-{i}.parquet")
+        shutil.copy(path, landing / f"part-{i}.parquet")
         got = run()
     batch = cleaning_plans.clean_csv_files(spark, folder)
     assert got.count() == got.select("transaction_id").distinct().count() == batch.count()
