@@ -3,6 +3,8 @@ the smallest scale and on the copy with nulls, repeated rows and keys."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.conftest import data_dir
@@ -61,7 +63,7 @@ CASES = {
     "predicted_fraud_count": (messages.predicted_fraud_count, messages_sql.PREDICTED_FRAUD_COUNT, None, False),
 }
 
-SCALES = ["sf0.001", "odd"]
+SCALES = [s for s in os.environ.get("TXGUARD_TEST_SCALES", "sf0.001,odd").split(",") if s]
 
 
 @pytest.mark.parametrize("scale", SCALES)

@@ -160,9 +160,10 @@ def build_features(
     One plan: ``clean`` feeds the customer blocks, the ghost rows and the
     hourly terminal totals, and Spark computes a shuffle they share once.
     """
-    timed = add_time_columns(clean.select(*S.RAW_COLUMNS))
-    spend = customer_spend_windows(timed, window_days, block_seconds)
-    risk = terminal_windows(spend, "risk", window_days, delay_days)
+    # Only the nine raw columns travel through the window shuffles; the time
+    # columns are cheap projections, added once the windows are done.
+    spend = customer_spend_windows(clean.select(*S.RAW_COLUMNS), window_days, block_seconds)
+    risk = add_time_columns(terminal_windows(spend, "risk", window_days, delay_days))
     columns = [*S.RAW_COLUMNS, "ts", "year", "month", "day", "is_weekend", "is_night"]
     columns += [c for w in window_days for c in (S.customer_count_col(w), S.customer_avg_col(w))]
     columns += [c for w in window_days for c in (S.terminal_count_col(w), S.terminal_risk_col(w))]

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txguard.functions.scoring import LinearModel, true_positive_flag
@@ -133,8 +133,6 @@ def roc_auc(scored: DataFrame, score: str = "margin", label: str = "tx_fraud", b
     )
     per_range = per_score.groupBy("bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     offsets, positives, negatives = _range_offsets(per_range)
-    from pyspark.sql import Window
-
     in_range = Window.partitionBy("bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("neg").over(in_range), F.lit(0)) + F.element_at(offsets, F.col("bucket").cast("int") + 1)
     # Twice the count of (positive, negative) pairs won, ties counting one.
@@ -161,9 +159,23 @@ def roc_auc_binned(scored: DataFrame, score: str = "margin", label: str = "tx_fr
     return total.select(auc.alias("auc"))
 
 
+METRIC_SCHEMA = "experiment string, run_name string, metric string, value double"
+
+
+def default_run_name(experiment: str) -> str:
+    return f"{experiment} {_dt.datetime.now(_dt.timezone.utc).isoformat(timespec='seconds')}"
+
+
+def metric_table(spark: SparkSession, experiment: str, values: dict[str, float | None], run_name: str | None = None) -> DataFrame:
+    """Metric rows of one run from a few named values computed already."""
+    run = run_name or default_run_name(experiment)
+    rows = [(experiment, run, name, None if v is None else float(v)) for name, v in values.items()]
+    return spark.createDataFrame(rows, METRIC_SCHEMA)
+
+
 def metric_rows(spark: SparkSession, experiment: str, metrics: DataFrame, run_name: str | None = None) -> DataFrame:
     """Unpivot a one-row DataFrame of named doubles into metric rows."""
-    run = run_name or f"{experiment} {_dt.datetime.now(_dt.timezone.utc).isoformat(timespec='seconds')}"
+    run = run_name or default_run_name(experiment)
     names = metrics.columns
     long = metrics.select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names]))

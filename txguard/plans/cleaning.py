@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txguard.functions import time as tf
 from txguard.operators import cleaning, features, selection
 from txguard.plans import jobs
-from txguard.plans.common import clean_table, raw_transactions
+from txguard.plans.common import raw_transactions
 from txguard.session import use_utc, work_path
 from txguard.sources import csv as csv_source
 from txguard.sources.tables import read_table, write_parquet

@@ -175,7 +175,6 @@ FROM clean ORDER BY ts, transaction_id LIMIT 10
 """
 
 
-
 def _epoch(text: str) -> int:
     return calendar.timegm(time.strptime(text, "%Y-%m-%d %H:%M:%S"))
 

@@ -30,6 +30,11 @@ from txguard.sources.tables import append_parquet, write_parquet
 from txguard.sources.topics import Topic, publish, read_topic_stream
 from txguard.streaming import scoring as stream_scoring
 
+SPLIT_SUMMARY_SCHEMA = (
+    "split string, rows bigint, frauds bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "auc_hard double, recall_pct double"
+)
+
 
 def rejected_path(clean_path: str) -> str:
     return clean_path.rstrip("/") + "_rejected"
@@ -77,31 +82,34 @@ def train_job(
     fitted = models.fit_classifier(train)
     registered = models.save_model(spark, fitted, model_root, S.MODEL_NAME, known_versions)
     scored = models.score(labelled, registered)
-    summary = scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("tx_fraud") == 1).alias("frauds"),
-        F.count_if((F.col("prediction") == 1) & (F.col("tx_fraud") == 1)).alias("tp"),
-        F.count_if((F.col("prediction") == 1) & (F.col("tx_fraud") == 0)).alias("fp"),
-        F.count_if((F.col("prediction") == 0) & (F.col("tx_fraud") == 1)).alias("fn"),
-        F.count_if((F.col("prediction") == 0) & (F.col("tx_fraud") == 0)).alias("tn"),
-    )
-    summary = materialize(
-        summary.select(
+    # Two rows, one per split: read once to the driver, then every output is
+    # built from them instead of rescanning the scores.
+    summary_rows = (
+        scored.groupBy("split")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("tx_fraud") == 1).alias("frauds"),
+            F.count_if((F.col("prediction") == 1) & (F.col("tx_fraud") == 1)).alias("tp"),
+            F.count_if((F.col("prediction") == 1) & (F.col("tx_fraud") == 0)).alias("fp"),
+            F.count_if((F.col("prediction") == 0) & (F.col("tx_fraud") == 1)).alias("fn"),
+            F.count_if((F.col("prediction") == 0) & (F.col("tx_fraud") == 0)).alias("tn"),
+        )
+        .select(
             "split",
             *[F.col(c).cast("long").alias(c) for c in ("rows", "frauds", "tp", "fp", "fn", "tn")],
             metrics.auc_hard(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")).alias("auc_hard"),
             metrics.recall_pct(F.col("tp"), F.col("frauds")).alias("recall_pct"),
         )
+        .collect()
     )
-    wide = summary.agg(
-        *[
-            F.max(F.when(F.col("split") == s, F.col(src))).alias(name)
-            for s in ("train", "test")
-            for src, name in (("auc_hard", f"ROC-{s}"), ("recall_pct", f"Acc-{s}"))
-        ]
-    )
-    rows = metrics.metric_rows(spark, "Fraud", wide, run_name)
-    rows = materialize(rows)
+    summary = spark.createDataFrame(summary_rows, SPLIT_SUMMARY_SCHEMA)
+    by_split = {r["split"]: r for r in summary_rows}
+    values = {}
+    for split in ("train", "test"):
+        row = by_split.get(split)
+        values[f"ROC-{split}"] = None if row is None else row["auc_hard"]
+        values[f"Acc-{split}"] = None if row is None else row["recall_pct"]
+    rows = metrics.metric_table(spark, "Fraud", values, run_name)
     append_parquet(rows, metrics_path)
     return registered, summary, rows
 
@@ -125,15 +133,15 @@ def validate_job(
     week = selection.filter_time_range(feats, start, end)
     compared = metrics.compare_models(week, pair)
     role = F.when(F.col("version") == latest, F.lit("latest")).otherwise(F.lit("staging"))
-    report = materialize(compared.select(role.alias("model"), "*"))
-    wide = report.agg(
-        *[
-            F.max(F.when(F.col("model") == m, F.col(src))).alias(name)
-            for m in ("latest", "staging")
-            for src, name in (("auc_hard", f"ROC-{m}"), ("recall_pct", f"Acc-{m}"))
-        ]
-    )
-    rows = materialize(metrics.metric_rows(spark, "Fraud_Validate", wide, run_name))
+    # One row per model: read once, then both outputs are built from them.
+    report_rows = compared.select(role.alias("model"), "*").collect()
+    report = spark.createDataFrame(report_rows, compared.select(role.alias("model"), "*").schema)
+    values = {}
+    for r in report_rows:
+        values[f"ROC-{r['model']}"] = r["auc_hard"]
+        values[f"Acc-{r['model']}"] = r["recall_pct"]
+    ordered = {k: values.get(k) for k in ("ROC-latest", "Acc-latest", "ROC-staging", "Acc-staging")}
+    rows = metrics.metric_table(spark, "Fraud_Validate", ordered, run_name)
     append_parquet(rows, metrics_path)
     return report, rows
 

@@ -36,7 +36,6 @@ RAW_SCHEMA = T.StructType(
 )
 
 
-
 def ddl(schema: T.StructType) -> str:
     """A struct schema as DDL text, e.g. for from_csv and from_json."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
