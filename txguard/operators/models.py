@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,11 @@ class FittedModel:
     weights: LinearModel
 
 
+# Rows per partition of the optimizer's cached input: each L-BFGS iteration
+# is one job over every partition, so small inputs are packed into few.
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
 def fit_classifier(
     train: DataFrame,
     features: list[str] = MODEL_FEATURES,
@@ -104,12 +110,18 @@ def fit_classifier(
     max_iter: int = 100,
     tol: float = 1e-6,
     threshold: float = 0.5,
+    rows_per_partition: int = ROWS_PER_FIT_PARTITION,
 ) -> FittedModel:
     """Fit a logistic regression with an intercept and no regularization.
 
     Coefficients come back on the raw feature scale. Pass a stored or
     checkpointed ``train`` table: the optimizer scans it once per iteration.
+    The input is coalesced (never shuffled) to about ``rows_per_partition``
+    rows per partition when it has more partitions than that needs.
     """
+    wanted = max(1, -(-train.count() // rows_per_partition))
+    if wanted < train.rdd.getNumPartitions():
+        train = train.coalesce(wanted)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     lr = LogisticRegression(
         featuresCol="features",
@@ -154,8 +166,8 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame:
     """The registry table under ``root``; empty if nothing is registered yet."""
     try:
         return spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path(root))
-    except Exception as exc:  # a fresh root has no registry folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # nothing registered under this root yet
             return spark.createDataFrame([], REGISTRY_SCHEMA)
         raise
 
@@ -171,7 +183,9 @@ def save_model(
     """Save ``fitted`` as the next version of ``name`` and register it.
 
     The next version is one above every version in the registry at ``root``
-    and in ``known_versions`` (e.g. versions registered elsewhere).
+    and in ``known_versions`` (e.g. versions registered elsewhere). Saving
+    into a version folder that exists fails rather than overwriting it, so
+    two trainings racing for the same number cannot replace each other.
     """
     registry = read_registry(spark, root).where(F.col("model_name") == name)
     if known_versions is not None:
