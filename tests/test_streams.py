@@ -18,6 +18,7 @@ from txguard.plans import cleaning as cleaning_plans
 from txguard.plans import messages_sql, streams
 from txguard.plans.common import registered_model
 from txguard.sources import csv as csv_source
+from txguard.sources.topics import Topic, read_topic
 from txguard.streaming import cleaning as stream_cleaning
 from txguard.streaming import scoring as stream_scoring
 
@@ -108,3 +109,27 @@ def test_clean_csv_stream_restart_never_repeats_an_id(spark, tmp_path):
     b = batch.join(conflicting, "transaction_id", "left_anti")
     g = got.join(conflicting, "transaction_id", "left_anti")
     assert b.count() > 0 and b.exceptAll(g).count() == 0 and g.exceptAll(b).count() == 0
+
+
+def test_publisher_routes_predictions_and_dead_letters(spark, tmp_path):
+    folder = data_dir("odd")
+    model = registered_model(spark, folder, S.STAGING_VERSION)
+    schema = spark.read.parquet(os.path.join(folder, "score_messages.parquet")).schema
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", "score_messages.parquet").parquet(folder)
+    scored = stream_scoring.score_messages(stream, model, "msg_value", keep=("record_id",))
+    out = Topic("predictions", format="parquet", path=str(tmp_path / "topics"))
+    dead = Topic("rejected", format="parquet", path=str(tmp_path / "topics"))
+    stream_scoring.start_prediction_publisher(scored, out, dead, str(tmp_path / "ck"), trigger=RUN_TO_END).awaitTermination()
+    published = read_topic(spark, out)
+    rejected = read_topic(spark, dead)
+    batch = stream_scoring.score_messages(spark.read.parquet(os.path.join(folder, "score_messages.parquet")), model, "msg_value")
+    assert published.count() == batch.where("valid").count()
+    assert rejected.count() == batch.where("NOT valid").count() > 0
+    reasons = rejected.select(F.from_json("value", "reasons array<string>, message string").alias("r"))
+    assert reasons.where(F.size("r.reasons") == 0).count() == 0
+
+
+def test_topic_never_prints_its_connection_options():
+    # Made-up credentials, only to check they stay out of the printed form.
+    topic = Topic("tx", options={"kafka.sasl.jaas.config": "user=made-up password=made-up"})
+    assert "made-up" not in repr(topic) and "made-up" not in str(topic)
