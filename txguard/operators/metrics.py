@@ -3,7 +3,8 @@
 * Confusion counts for any number of model versions come from one scan:
   each version adds a prediction column and four conditional counts.
 * ``auc_hard`` is the area under the ROC curve of the 0/1 prediction, which
-  equals balanced accuracy ``(TPR + TNR) / 2``; it is what the project logs.
+  equals balanced accuracy ``(TPR + TNR) / 2``; it is the figure recorded for
+  every model run.
 * :func:`roc_auc` is the exact area for a continuous score (ties count one
   half), computed in parallel: scores are cut into quantile ranges, each range
   is ordered on its own executor, and the ranges are chained by the counts of

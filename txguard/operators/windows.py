@@ -67,15 +67,25 @@ def bucket_frame_sums(
     """Add, for each frame label and measure, the sum over ``[o + lo, o + hi]``.
 
     ``buckets`` has one row per (key, order). Output columns are named
-    ``<label>_<measure>``; an empty frame sums to 0.
+    ``<label>_<measure>``; an empty frame sums to 0. Frames sharing an end
+    share its running total: each distinct end is summed once.
     """
-    exprs = ["*"]
-    for label, (lo, hi) in frames.items():
-        for m in measures:
-            upto_hi = _running(m, key, order, _bound(hi))
-            before_lo = _running(m, key, order, _bound(lo - 1))
-            exprs.append(f"CAST({upto_hi} - {before_lo} AS BIGINT) AS {label}_{m}")
-    return buckets.selectExpr(*exprs)
+    ends = sorted({hi for _, hi in frames.values()} | {lo - 1 for lo, _ in frames.values()})
+    running = [
+        f"{_running(m, key, order, _bound(end))} AS {_running_name(m, end)}" for end in ends for m in measures
+    ]
+    totals = buckets.selectExpr("*", *running)
+    frame_cols = [
+        f"CAST({_running_name(m, hi)} - {_running_name(m, lo - 1)} AS BIGINT) AS {label}_{m}"
+        for label, (lo, hi) in frames.items()
+        for m in measures
+    ]
+    kept = [f"`{c}`" for c in buckets.columns]
+    return totals.selectExpr(*kept, *frame_cols)
+
+
+def _running_name(measure: str, end: int) -> str:
+    return f"_s_{measure}_{'m' if end < 0 else 'p'}{abs(end)}"
 
 
 def _payload_type(df: DataFrame) -> str:
@@ -160,17 +170,18 @@ def trailing_totals(
     blocks = base.groupBy("_key", "_b").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_v").alias("s"), F.sum("_i").alias("i")
     )
+    spans = sorted({lookbacks[label] // block for label in labels if lookbacks[label] // block > 1})
+    running = [f"{_running(m, '_key', '_b', '1 PRECEDING')} AS _s_{m}_1" for m in ("n", "s", "i")]
+    running += [
+        f"{_running(m, '_key', '_b', f'{span} PRECEDING')} AS _s_{m}_{span}" for span in spans for m in ("n", "s", "i")
+    ]
     middle = ["_key", "_b"]
     for label in labels:
         span = lookbacks[label] // block
         for m, kind in (("n", "BIGINT"), ("s", "DOUBLE"), ("i", "BIGINT")):
-            if span <= 1:
-                middle.append(f"CAST(0 AS {kind}) AS _mid_{label}_{m}")
-                continue
-            before_b = _running(m, "_key", "_b", "1 PRECEDING")
-            upto_start = _running(m, "_key", "_b", f"{span} PRECEDING")
-            middle.append(f"CAST({before_b} - {upto_start} AS {kind}) AS _mid_{label}_{m}")
-    mids = blocks.selectExpr(*middle)
+            value = "0" if span <= 1 else f"_s_{m}_1 - _s_{m}_{span}"
+            middle.append(f"CAST({value} AS {kind}) AS _mid_{label}_{m}")
+    mids = blocks.selectExpr("_key", "_b", *running).selectExpr(*middle)
 
     joined = real.join(mids, ["_key", "_b"], "inner")
     out = [f"_p.`{c}` AS `{c}`" for c in cols]

@@ -179,7 +179,7 @@ def _epoch(text: str) -> int:
     return calendar.timegm(time.strptime(text, "%Y-%m-%d %H:%M:%S"))
 
 
-# Inclusive UTC ranges of the project, as epoch seconds.
+# The training, test and validation ranges (inclusive, UTC), as epoch seconds.
 TRAIN_FROM, TRAIN_TO = (_epoch(t) for t in TRAIN_RANGE)
 TEST_FROM, TEST_TO = (_epoch(t) for t in TEST_RANGE)
 VALIDATE_FROM, VALIDATE_TO = (_epoch(t) for t in VALIDATION_RANGE)

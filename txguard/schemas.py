@@ -111,7 +111,7 @@ FEATURE_TABLE_COLUMNS = [
     *[c for w in WINDOW_DAYS for c in (terminal_count_col(w), terminal_risk_col(w))],
 ]
 
-# Out-of-time ranges used by the project, inclusive, UTC.
+# Out-of-time ranges for training, testing and validation; inclusive, UTC.
 TRAIN_RANGE = ("2022-10-05 00:00:00", "2022-11-04 00:00:00")
 TEST_RANGE = ("2022-11-05 00:00:00", "2022-12-04 00:00:00")
 VALIDATION_RANGE = ("2022-11-26 00:00:00", "2022-12-03 00:00:00")
