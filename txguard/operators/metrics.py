@@ -108,23 +108,24 @@ def _labelled_scores(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def _range_offsets(per_range: DataFrame) -> tuple[Column, int, int]:
-    """Negatives below each range as an array literal indexed by range, plus
-    the totals of positives and negatives. ``per_range`` has one row per
-    quantile range, so at most ``bins + 1`` rows reach the driver."""
-    rows = per_range.orderBy("bucket").collect()
-    offsets, below, positives, negatives = {}, 0, 0, 0
-    for r in rows:
-        offsets[int(r["bucket"])] = below
-        below += int(r["neg"])
-        positives += int(r["pos"])
-        negatives += int(r["neg"])
-    size = (max(offsets) + 1) if offsets else 1
-    arr = F.array(*[F.lit(offsets.get(i, 0)).cast("long") for i in range(size)])
-    return arr, positives, negatives
-
-
-def roc_auc(scored: DataFrame, score: str = "margin", label: str = "tx_fraud", bins: int = 1000, rel_err: float = 1e-3) -> DataFrame:
+def _range_offsets(per_range: DataFrame) -> tuple[DataFrame, int, int]:
+    """Negatives below each range as a small table ``(bucket, below)``, plus the
+    totals of positives and negatives. ``per_range`` has one row per quantile
+    range, so at most ``bins + 1`` rows reach the driver and come back as a
+    broadcast table."""
+    rows = sorted((int(r["bucket"]), int(r["pos"]), int(r["neg"])) for r in per_range.collect())
+    offsets, below, positives = [], 0, 0
+    for bucket, pos, neg in rows:
+        offsets.append((float(bucket), below))
+        below += neg
+        positives += pos
+    table = per_range.sparkSession.createDataFrame(offsets, "bucket double, below long")
+    return F.broadcast(table), positives, below
+
+
+def roc_auc(
+    scored: DataFrame, score: str = "margin", label: str = "tx_fraud", bins: int = 4096, rel_err: float = 1e-4
+) -> DataFrame:
     """Exact ROC AUC of ``score`` against a 0/1 label: the chance that a random
     positive scores above a random negative, ties counting one half. One row
     ``auc``; null when a class is absent."""
@@ -135,10 +136,10 @@ def roc_auc(scored: DataFrame, score: str = "margin", label: str = "tx_fraud", b
     per_range = per_score.groupBy("bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     offsets, positives, negatives = _range_offsets(per_range)
     in_range = Window.partitionBy("bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(in_range), F.lit(0)) + F.element_at(offsets, F.col("bucket").cast("int") + 1)
+    below = F.coalesce(F.sum("neg").over(in_range), F.lit(0)) + F.col("below")
     # Twice the count of (positive, negative) pairs won, ties counting one.
     doubled = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * below + F.col("neg")).cast("decimal(38,0)")
-    total = per_score.select(doubled.alias("w")).agg(F.sum("w").alias("w"))
+    total = per_score.join(offsets, "bucket").select(doubled.alias("w")).agg(F.sum("w").alias("w"))
     denom = 2.0 * positives * negatives
     auc = F.lit(None).cast("double") if denom == 0 else (F.col("w").cast("double") / F.lit(denom))
     return total.select(auc.alias("auc"))
@@ -152,21 +153,13 @@ def roc_auc_binned(scored: DataFrame, score: str = "margin", label: str = "tx_fr
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
     )
     offsets, positives, negatives = _range_offsets(per_range)
-    below = F.element_at(offsets, F.col("bucket").cast("int") + 1)
-    doubled = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * below + F.col("neg")).cast("decimal(38,0)")
-    total = per_range.select(doubled.alias("w")).agg(F.sum("w").alias("w"))
+    doubled = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * F.col("below") + F.col("neg")).cast("decimal(38,0)")
+    total = per_range.join(offsets, "bucket").select(doubled.alias("w")).agg(F.sum("w").alias("w"))
     denom = 2.0 * positives * negatives
     auc = F.lit(None).cast("double") if denom == 0 else (F.col("w").cast("double") / F.lit(denom))
     return total.select(auc.alias("auc"))
 
 
-METRIC_SCHEMA = "experiment string, run_name string, metric string, value double"
-
-
-def default_run_name(experiment: str) -> str:
-    return f"{experiment} {_dt.datetime.now(_dt.timezone.utc).isoformat(timespec='seconds')}"
-
-
 def metric_table(spark: SparkSession, experiment: str, values: dict[str, float | None], run_name: str | None = None) -> DataFrame:
     """Metric rows of one run from a few named values computed already."""
     run = run_name or default_run_name(experiment)

@@ -67,19 +67,21 @@ def order_by_time(df: DataFrame, order=("ts", "transaction_id"), partitions: int
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    counts = {r["_part"]: (r["n"], r["first"]) for r in parts.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_row").alias("first")).collect()}
-    offset, offsets, firsts = 0, [], []
-    for p in range(max(counts, default=-1) + 1):
-        n, first = counts.get(p, (0, 0))
-        offsets.append(offset)
-        firsts.append(first)
-        offset += n
-    idx = F.col("_part") + 1
-    pos = F.element_at(F.array(*[F.lit(o) for o in offsets or [0]]), idx) + (
-        F.col("_row") - F.element_at(F.array(*[F.lit(f) for f in firsts or [0]]), idx)
-    ) + 1
-    ranked = parts.select(pos.cast("long").alias("position"), *df.columns)
+    # One row per part (the part count bounds it): its first row id and the
+    # number of rows in the parts before it, broadcast to every part.
+    counts = sorted(
+        (r["_part"], r["n"], r["first"])
+        for r in parts.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("first")).collect()
+    )
+    offsets, before = [], 0
+    for part, n, first in counts:
+        offsets.append((part, before, first))
+        before += n
+    spark = df.sparkSession
+    table = spark.createDataFrame(offsets, "_part int, _before long, _first long")
+    ranked = parts.join(F.broadcast(table), "_part").select(
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long").alias("position"), *df.columns
+    )
     # Reading the stored parts back does not keep their order; a range sort
     # on the position restores it without gathering rows in one task.
     return ranked.orderBy("position")
