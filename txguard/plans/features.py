@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from txguard import schemas as S
 from txguard.operators import features, models, selection
 from txguard.plans import jobs
-from txguard.plans.common import clean_table, feature_table, raw_transactions, stored_clean_table
+from txguard.plans.common import feature_table, raw_transactions, stored_clean_table
 from txguard.session import work_path
-from txguard.sources.tables import write_parquet
 
 
 def customer_spend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +91,7 @@ def features_for_date_range(
 ) -> DataFrame:
     """Feature rows of ``[start, end]`` from a stored clean table, reading
     only the history their windows can reach."""
-    clean_path = work_path(spark, "features_for_date_range", "clean")
-    write_parquet(clean_table(spark, data_dir), clean_path)
-    clean = spark.read.parquet(clean_path)
+    clean = stored_clean_table(spark, data_dir)
     return features.features_for_date_range(clean, start, end).select(
         "transaction_id", "ts", "tx_amount", "tx_fraud", "is_weekend", "is_night",
         S.customer_count_col(30), S.customer_avg_col(30), S.terminal_count_col(30), S.terminal_risk_col(30),
