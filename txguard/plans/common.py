@@ -46,6 +46,13 @@ def feature_table(spark: SparkSession, data_dir: str, persist: bool = False) ->
     return materialize(feats, "features") if persist else feats
 
 
+def range_features(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    """Feature rows with ``start <= ts <= end``, equal to those of the whole
+    feature table, computed from the stored clean table's rows that windows
+    of the range can reach (the time filter is pushed into its scan)."""
+    return features.features_for_date_range(stored_clean_table(spark, data_dir), start, end)
+
+
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_versions")
 

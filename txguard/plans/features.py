@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txguard import schemas as S
 from txguard.operators import features, models, selection
 from txguard.plans import jobs
-from txguard.plans.common import feature_table, raw_transactions, stored_clean_table
+from txguard.plans.common import feature_table, range_features, raw_transactions, stored_clean_table
 from txguard.session import work_path
 
 
@@ -72,7 +72,7 @@ def filter_time_range(
     start: str = S.VALIDATION_RANGE[0],
     end: str = S.VALIDATION_RANGE[1],
 ) -> DataFrame:
-    rows = selection.filter_time_range(feature_table(spark, data_dir, persist=False), start, end)
+    rows = range_features(spark, data_dir, start, end)
     windows = [c for w in S.WINDOW_DAYS for c in (S.customer_count_col(w), S.customer_avg_col(w))]
     windows += [c for w in S.WINDOW_DAYS for c in (S.terminal_count_col(w), S.terminal_risk_col(w))]
     return rows.select("transaction_id", "ts", *windows)
@@ -91,8 +91,7 @@ def features_for_date_range(
 ) -> DataFrame:
     """Feature rows of ``[start, end]`` from a stored clean table, reading
     only the history their windows can reach."""
-    clean = stored_clean_table(spark, data_dir)
-    return features.features_for_date_range(clean, start, end).select(
+    return range_features(spark, data_dir, start, end).select(
         "transaction_id", "ts", "tx_amount", "tx_fraud", "is_weekend", "is_night",
         S.customer_count_col(30), S.customer_avg_col(30), S.terminal_count_col(30), S.terminal_risk_col(30),
     )

@@ -16,15 +16,16 @@ from txguard import schemas as S
 from txguard.functions.scoring import LinearModel
 from txguard.operators import metrics, models, selection
 from txguard.plans import jobs
-from txguard.plans.common import all_registered_models, feature_table, model_versions, registered_model
+from txguard.plans.common import all_registered_models, feature_table, model_versions, range_features, registered_model
 from txguard.session import materialize, work_path
 
 
 def _scored(spark: SparkSession, data_dir: str, version: int, start: str | None = None, end: str | None = None) -> DataFrame:
     model = registered_model(spark, data_dir, version)
-    feats = feature_table(spark, data_dir, persist=False)
-    if start is not None:
-        feats = selection.filter_time_range(feats, start, end)
+    if start is None:
+        feats = feature_table(spark, data_dir, persist=False)
+    else:
+        feats = range_features(spark, data_dir, start, end)
     return models.score(feats, model)
 
 
@@ -39,7 +40,7 @@ def true_positive_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    week = selection.filter_time_range(feature_table(spark, data_dir, persist=False), *S.VALIDATION_RANGE)
+    week = range_features(spark, data_dir, *S.VALIDATION_RANGE)
     compared = metrics.compare_models(week, all_registered_models(spark, data_dir))
     return compared.select("version", "tp", "fp", "fn", "tn")
 
@@ -53,7 +54,7 @@ def compare_model_versions(
 ) -> DataFrame:
     found = all_registered_models(spark, data_dir)
     chosen = [m for m in found if versions is None or m.version in versions]
-    rows = selection.filter_time_range(feature_table(spark, data_dir, persist=False), start, end)
+    rows = range_features(spark, data_dir, start, end)
     return metrics.compare_models(rows, chosen).select("version", "auc_hard", "recall_pct")
 
 
@@ -82,14 +83,20 @@ def approx_roc_auc_probability(spark: SparkSession, data_dir: str, bins: int = 1
 
 def validate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     report, _ = jobs.validate_job(
-        spark, feature_table(spark, data_dir), model_versions(spark, data_dir), work_path(spark, "metrics")
+        spark,
+        range_features(spark, data_dir, *S.VALIDATION_RANGE),
+        model_versions(spark, data_dir),
+        work_path(spark, "metrics"),
     )
     return report.select("model", "version", "rows", "frauds", "tp", "fp", "fn", "tn", "auc_hard", "recall_pct")
 
 
 def record_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     _, rows = jobs.validate_job(
-        spark, feature_table(spark, data_dir), model_versions(spark, data_dir), work_path(spark, "metrics")
+        spark,
+        range_features(spark, data_dir, *S.VALIDATION_RANGE),
+        model_versions(spark, data_dir),
+        work_path(spark, "metrics"),
     )
     return rows
 
