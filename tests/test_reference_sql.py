@@ -61,6 +61,8 @@ CASES = {
     "validate_request_bodies": (messages.validate_request_bodies, messages_sql.VALIDATE_REQUEST_BODIES, ["request_id"], False),
     "score_request_bodies": (messages.score_request_bodies, messages_sql.SCORE_REQUEST_BODIES, ["request_id"], False),
     "predicted_fraud_count": (messages.predicted_fraud_count, messages_sql.PREDICTED_FRAUD_COUNT, None, False),
+    "terminal_hour_totals": (features.terminal_hour_totals, features_sql.TERMINAL_HOUR_TOTALS, ["terminal_id", "hour_start"], False),
+    "message_lateness_by_hour": (messages.message_lateness_by_hour, messages_sql.MESSAGE_LATENESS_BY_HOUR, ["hour_start"], False),
 }
 
 SCALES = [s for s in os.environ.get("TXGUARD_TEST_SCALES", "sf0.001,odd").split(",") if s]

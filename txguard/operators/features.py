@@ -79,6 +79,17 @@ def terminal_hour_totals(df: DataFrame) -> DataFrame:
     )
 
 
+def terminal_hour_report(df: DataFrame) -> DataFrame:
+    """Transactions and frauds per terminal and UTC hour, with the hour's start."""
+    hourly = terminal_hour_totals(df)
+    return hourly.select(
+        "terminal_id",
+        F.timestamp_seconds(F.col("_h") * 3600).alias("hour_start"),
+        F.col("n").cast("long").alias("transactions"),
+        F.col("f").cast("long").alias("frauds"),
+    )
+
+
 def terminal_frames(
     hourly: DataFrame, window_days=S.WINDOW_DAYS, delay_days: int = S.LABEL_DELAY_DAYS
 ) -> DataFrame:

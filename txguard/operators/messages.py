@@ -86,3 +86,22 @@ def encode_predictions(scored: DataFrame) -> DataFrame:
         {"timestampFormat": J.MESSAGE_TIME_FORMAT, "timeZone": "UTC"},
     )
     return scored.select(F.col("transaction_id").cast("string").alias("key"), value.alias("value"))
+
+
+def lateness_by_hour(decoded: DataFrame, received: str = "msg_timestamp") -> DataFrame:
+    """Per UTC hour of arrival: messages, those with an event time, and how
+    late they arrived after it (mean and largest, in seconds, and how many
+    over an hour). Sizes stream triggers and alerting on late data."""
+    late = F.unix_seconds(F.col(received)) - F.unix_seconds(F.col("ts"))
+    hour = F.unix_seconds(F.col(received)) - F.pmod(F.unix_seconds(F.col(received)), F.lit(3600))
+    return (
+        decoded.select(F.timestamp_seconds(hour).alias("hour_start"), late.alias("late"))
+        .groupBy("hour_start")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count("late").alias("with_time"),
+            F.avg("late").alias("mean_lateness_s"),
+            F.max("late").alias("max_lateness_s"),
+            F.count_if(F.col("late") > 3600).alias("over_one_hour"),
+        )
+    )

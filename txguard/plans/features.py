@@ -110,3 +110,9 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(spark, data_dir, persist=False).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
+def terminal_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and frauds per terminal and UTC hour: the table every
+    terminal risk window is computed from, for watching terminals."""
+    return features.terminal_hour_report(stored_clean_table(spark, data_dir))

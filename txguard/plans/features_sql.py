@@ -153,3 +153,9 @@ SELECT transaction_id,
 FROM features"""
 
 FEATURE_ROW_COUNT = f"WITH {CLEAN_ROWS}\nSELECT CAST(count(*) AS BIGINT) AS rows FROM clean"
+
+TERMINAL_HOUR_TOTALS = f"""WITH {CLEAN_ROWS},
+hours AS (SELECT terminal_id, CAST(floor({EPOCH_SECOND} / 3600.0) AS BIGINT) AS h, tx_fraud FROM clean)
+SELECT terminal_id, to_timestamp(h * 3600) AS hour_start, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(tx_fraud) AS BIGINT) AS frauds
+FROM hours GROUP BY terminal_id, h"""

@@ -111,3 +111,11 @@ def publish_messages_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Topic("tx-features", format="parquet", path=fresh_path(spark, "topics"))
     publish(messages.encode_scoring_messages(_records(spark, data_dir)), topic)
     return read_topic(spark, topic)
+
+
+def message_lateness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scoring messages arrive per broker hour and how late they are
+    after their event time."""
+    table = _score_messages_table(spark, data_dir)
+    decoded = messages.decode_records(table, "msg_value", keep=("msg_timestamp",))
+    return messages.lateness_by_hour(decoded)

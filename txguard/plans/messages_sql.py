@@ -110,3 +110,18 @@ STREAM_PREDICTED_FRAUD_COUNT = f"""WITH {decoded('score_messages', 'msg_value',
 SELECT CAST(count(*) AS BIGINT) AS scored,
        CAST(count(*) FILTER (WHERE prediction = 1.0) AS BIGINT) AS predicted_fraud
 FROM predicted"""
+
+MESSAGE_LATENESS_BY_HOUR = f"""WITH {decoded('score_messages', 'msg_value', 'record_id')},
+timed AS (
+    SELECT d.ts, m.msg_timestamp,
+           CAST(floor(epoch_us(m.msg_timestamp) / 1000000.0) AS BIGINT) AS received_s,
+           CAST(floor(epoch_us(d.ts) / 1000000.0) AS BIGINT) AS event_s
+    FROM decoded d JOIN score_messages m USING (record_id)
+)
+SELECT to_timestamp(received_s - ((received_s % 3600) + 3600) % 3600) AS hour_start,
+       CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(event_s) AS BIGINT) AS with_time,
+       avg(received_s - event_s) AS mean_lateness_s,
+       max(received_s - event_s) AS max_lateness_s,
+       CAST(count(*) FILTER (WHERE received_s - event_s > 3600) AS BIGINT) AS over_one_hour
+FROM timed GROUP BY 1"""
