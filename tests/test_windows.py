@@ -135,3 +135,23 @@ def test_feature_plan_has_no_python_and_no_single_partition_window(spark):
     plan = features.build_features(_tx(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_no_shuffle_of_transactions_is_keyed_by_customer_or_terminal_alone(spark):
+    import re
+
+    rows = [(i, i * 911, i % 5, i % 3, 1.0 + i % 7, i % 2) for i in range(300)]
+    plan = features.build_features(_tx(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchanges = 0
+    for i, line in enumerate(lines):
+        m = re.search(r"Exchange hashpartitioning\(([^)]*?), \d+", line)
+        if not m:
+            continue
+        exchanges += 1
+        keys = [re.sub(r"#\d+L?", "", part.strip()) for part in m.group(1).split(",")]
+        if len(keys) == 1:
+            # A single key is only allowed over per-(key, hour) totals, which
+            # hold at most one row per key and hour however hot the key is.
+            assert "HashAggregate" in lines[i + 1], f"exchange on {keys} over: {lines[i + 1]}"
+    assert exchanges >= 3
