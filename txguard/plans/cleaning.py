@@ -46,18 +46,22 @@ def repair_hour_24_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions with no null column and an amount that is not NaN (repeats kept)."""
     return cleaning.drop_incomplete(raw_transactions(spark, data_dir))
 
 
 def keep_positive_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete raw transactions whose amount is above zero (Infinity kept)."""
     return cleaning.keep_positive_amount(raw_transactions(spark, data_dir))
 
 
 def keep_valid_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete, positive-amount raw transactions whose customer id is above zero."""
     return cleaning.keep_valid_customer(raw_transactions(spark, data_dir))
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole raw row per transaction id, before any validity rule."""
     return cleaning.dedup_transactions(raw_transactions(spark, data_dir))
 
 
@@ -76,10 +80,12 @@ def rejected_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows remaining, and rows dropped, after each cleaning step."""
     return cleaning.cleaning_step_counts(raw_transactions(spark, data_dir))
 
 
 def duplicate_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids with several valid rows: how many copies and how many distinct versions."""
     return cleaning.duplicate_id_counts(raw_transactions(spark, data_dir))
 
 
@@ -89,14 +95,17 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_span_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest event time and elapsed day of the clean transactions."""
     return selection.time_span_profile(_clean(spark, data_dir))
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions per fraud label."""
     return selection.class_counts(_clean(spark, data_dir))
 
 
 def daily_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions, frauds and genuine ones per UTC date."""
     return selection.daily_class_counts(_clean(spark, data_dir))
 
 
@@ -106,29 +115,35 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean transaction's event time cut to the whole second."""
     return _clean(spark, data_dir).select("transaction_id", "tx_datetime", tf.cut_to_second("tx_datetime").alias("ts"))
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC year, month and day of each clean transaction."""
     timed = features.add_time_columns(_clean(spark, data_dir))
     return timed.select("transaction_id", "ts", "year", "month", "day")
 
 
 def weekend_night_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC weekend and night (00:00 to 06:59:59) flags of each clean transaction."""
     timed = features.add_time_columns(_clean(spark, data_dir))
     return timed.select("transaction_id", "ts", "is_weekend", "is_night")
 
 
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Epoch second and epoch hour of each clean transaction."""
     return features.time_buckets(_clean(spark, data_dir)).select("transaction_id", "epoch_second", "epoch_hour")
 
 
 def order_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions in time order, ties by id, with their 1-based position."""
     timed = _clean(spark, data_dir).select("transaction_id", tf.cut_to_second("tx_datetime").alias("ts"))
     return selection.order_by_time(timed).select("position", "transaction_id", "ts")
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` clean transactions in time order, ties by id."""
     timed = _clean(spark, data_dir).select(
         "transaction_id", tf.cut_to_second("tx_datetime").alias("ts"), "tx_amount"
     )
@@ -136,6 +151,7 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def fraud_rate_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud rate in the training, test and validation ranges."""
     timed = _clean(spark, data_dir).select(tf.cut_to_second("tx_datetime").alias("ts"), "tx_fraud")
     return selection.fraud_rate_by_split(timed)
 

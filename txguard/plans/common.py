@@ -20,6 +20,7 @@ from txguard.sources.tables import read_table
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's raw transactions, in a UTC session."""
     use_utc(spark)
     return read_table(spark, data_dir, "tx_raw").select(*S.RAW_COLUMNS)
 
@@ -54,13 +55,16 @@ def range_features(spark: SparkSession, data_dir: str, start: str, end: str) ->
 
 
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's registry of model versions."""
     return read_table(spark, data_dir, "model_versions")
 
 
 def registered_model(spark: SparkSession, data_dir: str, version: int) -> LinearModel:
+    """One registered version's frozen weights."""
     return models.model_version(model_versions(spark, data_dir), version)
 
 
 def all_registered_models(spark: SparkSession, data_dir: str) -> list[LinearModel]:
+    """Every registered version's frozen weights, by version."""
     found = models.models_from_registry(model_versions(spark, data_dir), model_name=None)
     return [found[v] for v in sorted(found)]

@@ -19,6 +19,7 @@ from txguard.session import work_path
 
 
 def customer_spend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer transaction count and mean amount over 1, 7 and 30 days."""
     clean = stored_clean_table(spark, data_dir)
     cols = ["transaction_id", "customer_id"]
     for w in S.WINDOW_DAYS:
@@ -34,18 +35,22 @@ def _terminal(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def terminal_recent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds and transactions at the terminal over the 168-hour label delay."""
     return _terminal(spark, data_dir, "recent")
 
 
 def terminal_extended_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds and transactions at the terminal over the delay plus 1, 7 and 30 days."""
     return _terminal(spark, data_dir, "extended")
 
 
 def terminal_delayed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and frauds at the terminal in the 1, 7 and 30 days before the delay."""
     return _terminal(spark, data_dir, "delayed")
 
 
 def terminal_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminal transaction counts and fraud shares before the label delay (0.0 when empty)."""
     return _terminal(spark, data_dir, "risk")
 
 
@@ -59,10 +64,12 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18-field scoring record of every clean transaction."""
     return features.scoring_records(feature_table(spark, data_dir, persist=False))
 
 
 def known_fraud_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring records of the transactions labelled fraud, for re-scoring."""
     return selection.known_fraud_records(scoring_records(spark, data_dir))
 
 
@@ -72,6 +79,7 @@ def filter_time_range(
     start: str = S.VALIDATION_RANGE[0],
     end: str = S.VALIDATION_RANGE[1],
 ) -> DataFrame:
+    """Feature rows with ``start <= ts <= end`` (default the validation week)."""
     rows = range_features(spark, data_dir, start, end)
     windows = [c for w in S.WINDOW_DAYS for c in (S.customer_count_col(w), S.customer_avg_col(w))]
     windows += [c for w in S.WINDOW_DAYS for c in (S.terminal_count_col(w), S.terminal_risk_col(w))]
@@ -79,6 +87,7 @@ def filter_time_range(
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of the out-of-time training and test ranges, with their split."""
     feats = feature_table(spark, data_dir, persist=False)
     return selection.split_train_test(feats).select("transaction_id", "ts", "tx_fraud", "split")
 
@@ -98,6 +107,7 @@ def features_for_date_range(
 
 
 def sample_scoring_rows(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
+    """A seeded sample of ``n`` scoring records, each equally likely."""
     records = scoring_records(spark, data_dir)
     return selection.sample_rows(records, n, seed).select(
         "transaction_id", "ts", "tx_amount", "tx_fraud", "terminal_id_risk_30"
@@ -105,10 +115,12 @@ def sample_scoring_rows(spark: SparkSession, data_dir: str, n: int = 10, seed: i
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 model inputs of each feature row as one vector, in model order."""
     return models.assemble_features(feature_table(spark, data_dir, persist=False))
 
 
 def feature_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the feature table."""
     return feature_table(spark, data_dir, persist=False).agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 

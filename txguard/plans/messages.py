@@ -34,10 +34,12 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_scoring_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scoring record as a keyed JSON message."""
     return messages.encode_scoring_messages(_records(spark, data_dir))
 
 
 def format_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scoring record as a request body, time as 'yyyy-MM-dd HH:mm:ss'."""
     return messages.format_request_bodies(_records(spark, data_dir))
 
 
@@ -47,20 +49,24 @@ def replay_known_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18 typed fields of every scoring message, null where absent or mistyped."""
     return messages.decode_records(_score_messages_table(spark, data_dir), "msg_value", keep=("record_id",))
 
 
 def validate_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scoring message is valid, and the reasons when it is not."""
     judged = messages.validate_records(_score_messages_table(spark, data_dir), "msg_value", keep=("record_id",))
     return judged.select("record_id", "valid", "reasons")
 
 
 def rejected_message_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected scoring messages per reason."""
     judged = messages.validate_records(_score_messages_table(spark, data_dir), "msg_value", keep=("record_id",))
     return messages.rejected_reason_counts(judged)
 
 
 def encode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid scoring messages scored with version 2, as keyed prediction messages."""
     model = registered_model(spark, data_dir, S.STAGING_VERSION)
     scored = score_messages(_score_messages_table(spark, data_dir), model, "msg_value", keep=("record_id",))
     valid = scored.where(F.col("valid"))
@@ -68,6 +74,7 @@ def encode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request body is valid, and the reasons when it is not."""
     judged = messages.validate_records(_score_requests_table(spark, data_dir), "body", keep=("request_id",))
     return judged.select("request_id", "valid", "reasons")
 
@@ -91,6 +98,7 @@ def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_fraud_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid scoring requests, and those version 2 predicts fraud."""
     scored = _scored_requests(spark, data_dir).where(F.col("valid"))
     return scored.agg(
         F.count(F.lit(1)).cast("long").alias("requests"),

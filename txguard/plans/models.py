@@ -30,16 +30,19 @@ def _scored(spark: SparkSession, data_dir: str, version: int, start: str | None
 
 
 def score_feature_rows(spark: SparkSession, data_dir: str, version: int = S.LATEST_VERSION) -> DataFrame:
+    """Margin, fraud probability and prediction of one registered version on every feature row."""
     scored = _scored(spark, data_dir, version)
     return scored.select("transaction_id", "tx_fraud", "margin", "p_fraud", "prediction")
 
 
 def true_positive_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version 3's prediction and true-positive flag on each validation-week row."""
     scored = _scored(spark, data_dir, S.LATEST_VERSION, *S.VALIDATION_RANGE)
     return metrics.true_positive_flags(scored)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of every registered version on the validation week."""
     week = range_features(spark, data_dir, *S.VALIDATION_RANGE)
     compared = metrics.compare_models(week, all_registered_models(spark, data_dir))
     return compared.select("version", "tp", "fp", "fn", "tn")
@@ -52,6 +55,7 @@ def compare_model_versions(
     end: str = S.VALIDATION_RANGE[1],
     versions: list[int] | None = None,
 ) -> DataFrame:
+    """AUC of the 0/1 prediction and fraud recall of registered versions on one range."""
     found = all_registered_models(spark, data_dir)
     chosen = [m for m in found if versions is None or m.version in versions]
     rows = range_features(spark, data_dir, start, end)
@@ -59,11 +63,13 @@ def compare_model_versions(
 
 
 def fraud_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the test range's frauds that version 3 catches, in percent."""
     scored = _scored(spark, data_dir, S.LATEST_VERSION, *S.TEST_RANGE)
     return metrics.prediction_summary(scored).select("frauds", "tp", "recall_pct")
 
 
 def roc_auc_hard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of version 3's 0/1 prediction on the test range."""
     scored = _scored(spark, data_dir, S.LATEST_VERSION, *S.TEST_RANGE)
     return metrics.prediction_summary(scored).select(F.col("auc_hard").alias("auc"))
 
@@ -74,14 +80,17 @@ def _test_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of version 3's fraud probability on the test range."""
     return metrics.roc_auc(_test_margins(spark, data_dir), "margin")
 
 
 def approx_roc_auc_probability(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
+    """ROC AUC of version 3's probability on the test range from quantile bins."""
     return metrics.roc_auc_binned(_test_margins(spark, data_dir), "margin", bins=bins)
 
 
 def validate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest (3) and staging (2) versions scored on the validation week; metrics recorded."""
     report, _ = jobs.validate_job(
         spark,
         range_features(spark, data_dir, *S.VALIDATION_RANGE),
@@ -92,6 +101,7 @@ def validate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation metrics of the latest and staging versions, as rows of a new run."""
     _, rows = jobs.validate_job(
         spark,
         range_features(spark, data_dir, *S.VALIDATION_RANGE),
@@ -112,11 +122,13 @@ def _train(spark: SparkSession, data_dir: str):
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the training range, evaluate on both ranges, save and register the model."""
     _, summary, _ = _train(spark, data_dir)
     return summary
 
 
 def record_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and recall of a new fit on the training and test ranges, as rows of a new run."""
     _, _, rows = _train(spark, data_dir)
     return rows
 
@@ -128,11 +140,13 @@ def _fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, models.FittedMo
 
 
 def fit_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and 15 coefficients of a logistic fit on the training range."""
     _, fitted = _fit(spark, data_dir)
     return models.coefficient_table(spark, fitted.weights)
 
 
 def retrain_and_compare_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new fit compared with the latest registered version on the validation week."""
     feats, fitted = _fit(spark, data_dir)
     latest = registered_model(spark, data_dir, S.LATEST_VERSION)
     candidate = LinearModel(
