@@ -155,3 +155,25 @@ def test_no_shuffle_of_transactions_is_keyed_by_customer_or_terminal_alone(spark
             # hold at most one row per key and hour however hot the key is.
             assert "HashAggregate" in lines[i + 1], f"exchange on {keys} over: {lines[i + 1]}"
     assert exchanges >= 3
+
+
+def test_trailing_totals_property_against_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up series: few keys, times on a coarse grid so that frame edges,
+    # equal seconds and block borders are hit often.
+    event = st.tuples(st.integers(0, 2), st.integers(0, 40).map(lambda k: k * 5400), st.integers(1, 9).map(float))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(event, min_size=1, max_size=40))
+    def check(rows):
+        df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)], "i long, k long, t long, v double")
+        lookbacks = {"a": 3600, "b": 3 * 3600, "c": 86400}
+        got = {r["i"]: r for r in windows.trailing_totals(df, "k", "t", "v", lookbacks).collect()}
+        for i, res in _brute_force(rows, lookbacks).items():
+            for label, (n, s) in res.items():
+                assert got[i][f"{label}_n"] == n
+                assert got[i][f"{label}_sum"] == pytest.approx(s)
+
+    check()
