@@ -133,3 +133,25 @@ def test_topic_never_prints_its_connection_options():
     # Made-up credentials, only to check they stay out of the printed form.
     topic = Topic("tx", options={"kafka.sasl.jaas.config": "user=made-up password=made-up"})
     assert "made-up" not in repr(topic) and "made-up" not in str(topic)
+
+
+def test_stream_job_from_topic_to_prediction_and_dead_letter_topics(spark, tmp_path):
+    from txguard.plans import jobs
+    from txguard.sources.topics import publish
+
+    folder = data_dir("sf0.001")
+    model = registered_model(spark, folder, S.STAGING_VERSION)
+    table = spark.read.parquet(os.path.join(folder, "score_messages.parquet"))
+    source = Topic("tx-features", format="parquet", path=str(tmp_path / "in"))
+    publish(table.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value")), source)
+    out = Topic("tx-predictions", format="parquet", path=str(tmp_path / "out"))
+    dead = Topic("tx-rejected", format="parquet", path=str(tmp_path / "out"))
+    jobs.stream_job(spark, source, model, out, dead, str(tmp_path / "ck"), trigger=RUN_TO_END).awaitTermination()
+    scored = stream_scoring.score_messages(table, model, "msg_value")
+    assert read_topic(spark, out).count() == scored.where("valid").count()
+    assert read_topic(spark, dead).count() == scored.where("NOT valid").count()
+    decoded = read_topic(spark, out).select(
+        F.from_json("value", "transaction_id long, prediction double").alias("m")
+    ).select("m.*")
+    expected = scored.where("valid").select("transaction_id", "prediction")
+    assert decoded.exceptAll(expected).count() == 0 and expected.exceptAll(decoded).count() == 0
