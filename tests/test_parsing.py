@@ -194,3 +194,26 @@ def test_message_time_text_is_iso_utc_with_millis(spark):
         [(1, dt.datetime(2022, 1, 10, 0, 2, 0, tzinfo=UTC))], "transaction_id long, ts timestamp"
     ).select(J.encode_json(["transaction_id", "ts"]).alias("v")).first()
     assert row["v"] == '{"transaction_id":1,"ts":"2022-01-10T00:02:00.000Z"}'
+
+
+def test_clean_csv_job_on_files_equals_cleaning_the_lines(spark, tmp_path):
+    from txguard.plans import cleaning as cleaning_plans
+    from txguard.plans import jobs
+
+    # Rebuild the landed files from the table of their lines, then clean them
+    # with the file reader and compare with cleaning the lines directly.
+    folder = data_dir("odd")
+    lines = spark.read.parquet(os.path.join(folder, "tx_csv_lines.parquet")).orderBy("file_name", "line_no").collect()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = {}
+    for r in lines:
+        files.setdefault(r["file_name"].replace("/", "_"), []).append(r["line"])
+    for name, content in files.items():
+        (landing / name).write_text("\n".join(content) + "\n", encoding="utf-8")
+    out = str(tmp_path / "clean")
+    jobs.clean_csv_job(spark, str(landing), out)
+    from_files = spark.read.parquet(out)
+    from_lines = cleaning_plans.clean_csv_files(spark, folder)
+    assert from_files.exceptAll(from_lines).count() == 0 and from_lines.exceptAll(from_files).count() == 0
+    assert spark.read.parquet(jobs.rejected_path(out)).count() > 0
