@@ -123,12 +123,32 @@ def _range_offsets(per_range: DataFrame) -> tuple[DataFrame, int, int]:
     return F.broadcast(table), positives, below
 
 
+# Score ranges of the exact AUC: about one per million rows, within bounds.
+ROWS_PER_SCORE_RANGE = 1_000_000
+MIN_SCORE_RANGES, MAX_SCORE_RANGES = 16, 4096
+
+
+def score_range_count(rows: int) -> int:
+    wanted = -(-rows // ROWS_PER_SCORE_RANGE)
+    return min(MAX_SCORE_RANGES, max(MIN_SCORE_RANGES, wanted))
+
+
 def roc_auc(
-    scored: DataFrame, score: str = "margin", label: str = "tx_fraud", bins: int = 4096, rel_err: float = 1e-4
+    scored: DataFrame, score: str = "margin", label: str = "tx_fraud", bins: int | None = None, rel_err: float | None = None
 ) -> DataFrame:
     """Exact ROC AUC of ``score`` against a 0/1 label: the chance that a random
     positive scores above a random negative, ties counting one half. One row
-    ``auc``; null when a class is absent."""
+    ``auc``; null when a class is absent.
+
+    Scores are cut into ``bins`` quantile ranges (by default about one per
+    million rows, 16 to 4096), each ordered in its own task; the ranges only
+    spread the work, the result does not depend on them. Pass a stored table:
+    it is counted, sketched and then aggregated.
+    """
+    if bins is None:
+        bins = score_range_count(scored.count())
+    if rel_err is None:
+        rel_err = min(1e-3, 0.25 / bins)
     data = _score_ranges(_labelled_scores(scored, score, label), bins, rel_err)
     per_score = data.groupBy("bucket", "s").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
