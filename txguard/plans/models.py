@@ -111,10 +111,17 @@ def record_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def _modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows from the start of the training range to the end of the test
+    range (which holds the validation week), stored: fitting and evaluation
+    scan them several times."""
+    return materialize(range_features(spark, data_dir, S.TRAIN_RANGE[0], S.TEST_RANGE[1]), "features")
+
+
 def _train(spark: SparkSession, data_dir: str):
     return jobs.train_job(
         spark,
-        feature_table(spark, data_dir, persist=True),
+        _modelling_rows(spark, data_dir),
         work_path(spark, "models"),
         work_path(spark, "metrics"),
         known_versions=model_versions(spark, data_dir),
@@ -134,7 +141,7 @@ def record_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, models.FittedModel]:
-    feats = feature_table(spark, data_dir, persist=True)
+    feats = _modelling_rows(spark, data_dir)
     train = materialize(selection.filter_time_range(feats, *S.TRAIN_RANGE))
     return feats, models.fit_classifier(train)
 
