@@ -217,3 +217,13 @@ def test_clean_csv_job_on_files_equals_cleaning_the_lines(spark, tmp_path):
     from_lines = cleaning_plans.clean_csv_files(spark, folder)
     assert from_files.exceptAll(from_lines).count() == 0 and from_lines.exceptAll(from_files).count() == 0
     assert spark.read.parquet(jobs.rejected_path(out)).count() > 0
+
+
+def test_publishing_a_sample_of_an_empty_table_succeeds(spark, tmp_path):
+    from txguard.plans import jobs
+    from txguard.sources.topics import Topic
+
+    records = feature_plans.scoring_records(spark, data_dir("sf0.001")).where(F.lit(False))
+    topic = Topic("tx-features", format="parquet", path=str(tmp_path / "topics"))
+    sent = jobs.publish_job(records, topic, n=10)
+    assert sent.count() == 0
