@@ -20,7 +20,9 @@ from txguard.plans.common import all_registered_models, feature_table, model_ver
 from txguard.session import materialize, work_path
 
 
-def _scored(spark: SparkSession, data_dir: str, version: int, start: str | None = None, end: str | None = None) -> DataFrame:
+def _scored(
+    spark: SparkSession, data_dir: str, version: int, start: str | None = None, end: str | None = None
+) -> DataFrame:
     model = registered_model(spark, data_dir, version)
     if start is None:
         feats = feature_table(spark, data_dir, persist=False)
