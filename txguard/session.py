@@ -9,6 +9,7 @@ session has none (a laptop or a unit test) is a private one created.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -29,7 +30,11 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and library-owned tables."""
+    """The shared folder for checkpoints and library-owned tables.
+
+    Executors on other machines cannot see a local folder, so a cluster
+    session must name a shared one; only a local master gets a private one.
+    """
     sc = spark.sparkContext
     configured = sc.getConf().get(_CHECKPOINT_CONF, None)
     if configured:
@@ -39,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder that the driver and all executors share")
     private = tempfile.mkdtemp(prefix="txguard-")
     sc.setCheckpointDir(private)
     return sc.getCheckpointDir().rstrip("/")
@@ -54,6 +61,36 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    if jvm is None:
+        return
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def drop_stage(df: DataFrame) -> None:
+    """Delete the stored stage behind a DataFrame of ``materialize``, once
+    nothing reads it any more. Other DataFrames are left alone."""
+    path = getattr(df, "_stage_path", None)
+    if path in _stages:
+        _stages.remove(path)
+        _remove(df.sparkSession, path)
+
+
+_stages: set[str] = set()
+
+
+def _remove_left_stages(spark: SparkSession) -> None:
+    for path in list(_stages):
+        _stages.discard(path)
+        try:
+            _remove(spark, path)
+        except Exception as error:  # the JVM may already be gone at exit
+            print(f"stage {path} was not removed: {error}")
+            return
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -61,9 +98,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     size checks, metrics over one scored table): a lost executor re-reads
     the table instead of recomputing the shuffles behind it. The result is
     computed once, stored columnar and compressed, and later reads get
-    column pruning, filter pushdown and exact size statistics.
+    column pruning, filter pushdown and exact size statistics. The table is
+    deleted by ``drop_stage`` or when the Python process ends.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "stages", name)
+    if not _stages:
+        atexit.register(_remove_left_stages, spark)
+    _stages.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._stage_path = path
+    return stored
