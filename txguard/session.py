@@ -12,6 +12,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,34 +62,29 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    if jvm is None:
-        return
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+#: Stored stages of this process: the folder, and what deletes it.
+_stages: dict[str, Callable[[], object]] = {}
+
+
+def _remover(spark: SparkSession, path: str) -> Callable[[], object]:
+    """A call that deletes ``path``, also once the session has stopped."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return lambda: folder.getFileSystem(conf).delete(folder, True)
 
 
 def drop_stage(df: DataFrame) -> None:
     """Delete the stored stage behind a DataFrame of ``materialize``, once
     nothing reads it any more. Other DataFrames are left alone."""
-    path = getattr(df, "_stage_path", None)
-    if path in _stages:
-        _stages.remove(path)
-        _remove(df.sparkSession, path)
-
-
-_stages: set[str] = set()
+    remove = _stages.pop(getattr(df, "_stage_path", ""), None)
+    if remove:
+        remove()
 
 
-def _remove_left_stages(spark: SparkSession) -> None:
-    for path in list(_stages):
-        _stages.discard(path)
-        try:
-            _remove(spark, path)
-        except Exception as error:  # the JVM may already be gone at exit
-            print(f"stage {path} was not removed: {error}")
-            return
+@atexit.register
+def _drop_all_stages() -> None:
+    while _stages:
+        _stages.popitem()[1]()
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -103,9 +99,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, "stages", name)
-    if not _stages:
-        atexit.register(_remove_left_stages, spark)
-    _stages.add(path)
+    _stages[path] = _remover(spark, path)
     df.write.parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     stored._stage_path = path
