@@ -12,8 +12,9 @@ occur. The steps:
 3. *Verification*: the exact similarity of pairs from a bucket, and classes as
    the connected components of the pairs that reach the threshold.
 
-A bucket of thousands of copies is not expanded into pairs. First every member
-meets one pivot. Where a bucket still holds several classes afterwards, more
+A bucket of thousands of copies is not expanded into pairs. Texts with too many
+shingles of their own to be near any other are left out, and every member meets
+one pivot first, the least edited one. Where a bucket still holds several classes afterwards, more
 and more members are pivots for the members of other classes, until each such
 bucket has been compared in full. So no link between classes is lost, and
 links inside a class, which cannot change the result, are never looked for.
@@ -222,19 +223,38 @@ def _more_pairs(shared: DataFrame, roots: DataFrame, pivots: int) -> tuple[DataF
     return pairs.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct(), largest
 
 
+def _own_shares(shingles: DataFrame) -> DataFrame:
+    """``key`` and ``own``, the share of a text's weight in shingles that no
+    other text has.
+
+    It bounds the similarity to any other text by 1 - ``own``. And it finds
+    the centre of a group of copies: each copy has shingles of its own where
+    it was edited, the text that they come from has none.
+    """
+    each = shingles.select(F.xxhash64("key").alias("owner"), F.explode(F.arrays_zip("shingles", "weights")).alias("s"))
+    lone = each.groupBy("s.shingles").agg(F.count("*").alias("n"), F.min("owner").alias("owner"), F.min("s.weights").alias("weight"))
+    lone = lone.filter("n = 1").groupBy("owner").agg(F.sum("weight").alias("lone"))
+    total = F.aggregate("weights", F.lit(0).cast("long"), lambda n, w: n + w)
+    sized = shingles.select("key", F.xxhash64("key").alias("owner"), total.alias("total"))
+    return sized.join(lone, "owner", "left").select("key", (F.coalesce("lone", F.lit(0)) / F.col("total")).alias("own"))
+
+
 def text_classes(texts: DataFrame) -> DataFrame:
     """``key`` and ``root`` for texts that are near another one: all with one
     root are a class. ``texts`` has ``key`` (binary), the same for equal texts
     only, and ``text``; rows may repeat. Roots themselves have no row."""
     found = texts.mapInArrow(_buckets, "key binary, buckets array<long>")
     members = materialize(found.dropDuplicates(["key"]), "signatures").select("key", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("key").alias("pivot")).filter("members > 1")
+    buckets = members.groupBy("bucket").count().filter("count > 1").select("bucket")
     shared = materialize(members.join(buckets, "bucket"), "shared_buckets")
     similar = texts.join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     shingles = materialize(similar.mapInArrow(_shingle_lists, "key binary, shingles array<long>, weights array<int>"), "shingles")
 
-    shared = shared.select("key", "bucket", "members", "pivot")
-    pairs = shared.filter("key != pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")).distinct()
+    able = shared.join(_own_shares(shingles).filter(F.col("own") <= 1 - SIMILARITY + 1e-9), "key")
+    buckets = able.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct("own", "key")).alias("pivot"))
+    buckets = buckets.filter("members > 1").select("bucket", "members", F.col("pivot.key").alias("pivot"))
+    shared = materialize(able.drop("own").join(buckets, "bucket"), "compared_buckets").select("key", "bucket", "members", "pivot")
+    pairs = shared.filter("key != pivot").select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b")).distinct()
     tested, links, pivots = [], [], _FIRST_PIVOTS
     while True:
         pairs = materialize(pairs, "pairs")
