@@ -4,24 +4,32 @@ Encoding uses ``to_json`` (null fields are left out, numbers are written so
 that they read back to the same double). Decoding uses ``from_json`` with the
 declared scoring schema, which is strict per field: an integer field takes
 only a JSON integer in range (``4.0`` and ``"7"`` give null), a double field
-takes only a JSON number, a time takes ISO-8601 with ``T`` or a space, an
+takes only a JSON number, a time takes text of a full ISO-8601 date and time with ``T`` or a space, an
 optional fraction and an optional offset, and is UTC when it has none. A
-value that is null or not a JSON object is *malformed*: all of its fields are
-null.
+value that is null or not exactly one JSON object is *malformed*: all of its
+fields are null. JSON has no sign for infinity; it is written as ``1e999``,
+a number that reads back as infinity.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txguard.schemas import SCORING_FIELDS, SCORING_SCHEMA, ddl
+from txguard.schemas import SCORING_FIELDS, SCORING_SCHEMA
 
 # Time formats on the wire.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 REQUEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-SCORING_DDL = ddl(SCORING_SCHEMA)
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_STRICT = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Times are decoded as text first, as Spark would take numbers and parts of a time too.
+_TEXT_TIMES = T.StructType(
+    [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in SCORING_SCHEMA]
+)
 
 
 def _col(c) -> Column:
@@ -30,22 +38,34 @@ def _col(c) -> Column:
 
 def encode_json(fields: list[str], time_format: str = MESSAGE_TIME_FORMAT) -> Column:
     """A JSON object of ``fields`` in order, times in UTC with ``time_format``."""
-    return F.to_json(
+    text = F.to_json(
         F.struct(*[F.col(f) for f in fields]),
         {"timestampFormat": time_format, "timeZone": "UTC", "ignoreNullFields": "true"},
     )
+    return F.regexp_replace(text, ':"(-?)Infinity"', ":$11e999")
 
 
 def is_json_object(value) -> Column:
-    """True when ``value`` is a complete JSON object (possibly empty)."""
-    return F.json_object_keys(_col(value)).isNotNull()
+    """True when ``value`` is one complete JSON object (possibly empty) and nothing else."""
+    value = _col(value)
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    strict = F.from_json(value, "map<string,string>", _STRICT).isNotNull()
+    return F.coalesce(F.json_object_keys(value).isNotNull() & alone & strict, F.lit(False))
+
+
+def _strict_time(text: Column) -> Column:
+    zoned = F.when(text.rlike("(Z|[+-][0-9]{2}:[0-9]{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_TIME), zoned.try_cast("timestamp"))
 
 
 def decode_scoring_json(value) -> Column:
     """The 18 scoring fields of a JSON value as a struct; all null if malformed."""
-    parsed = F.from_json(_col(value), SCORING_DDL, {"mode": "PERMISSIVE", "timeZone": "UTC"})
-    empty = F.lit(None).cast(SCORING_SCHEMA)
-    return F.when(is_json_object(value), parsed).otherwise(empty)
+    parsed = F.from_json(_col(value), _TEXT_TIMES, _STRICT)
+    fields = [
+        (_strict_time(parsed[f.name]) if isinstance(f.dataType, T.TimestampType) else parsed[f.name]).alias(f.name)
+        for f in SCORING_SCHEMA
+    ]
+    return F.when(is_json_object(value), F.struct(*fields)).otherwise(F.lit(None).cast(SCORING_SCHEMA))
 
 
 def missing_field_reasons(record, fields: list[str] = SCORING_FIELDS) -> Column:

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,18 +43,10 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
-# A registry holds model metadata; more rows than this means a wrong table.
-MAX_REGISTRY_ROWS = 10_000
 
-
-def models_from_registry(registry: DataFrame, model_name: str | None = MODEL_NAME) -> dict[int, LinearModel]:
+def models_from_registry(registry: DataFrame, model_name: str = MODEL_NAME) -> dict[int, LinearModel]:
     """All versions of ``model_name`` in a registry table, by version number."""
-    rows = registry
-    if model_name is not None:
-        rows = rows.where(F.col("model_name") == model_name)
-    rows = rows.select(*[f.name for f in REGISTRY_SCHEMA.fields]).limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("registry table has more rows than a model registry can")
+    rows = registry.where(F.col("model_name") == model_name).select(*[f.name for f in REGISTRY_SCHEMA.fields]).collect()
     return {
         r["version"]: LinearModel(
             version=int(r["version"]),
@@ -68,8 +61,9 @@ def models_from_registry(registry: DataFrame, model_name: str | None = MODEL_NAM
     }
 
 
-def model_version(registry: DataFrame, version: int, model_name: str | None = MODEL_NAME) -> LinearModel:
-    models = models_from_registry(registry, model_name)
+def model_version(registry: DataFrame, version: int, model_name: str = MODEL_NAME) -> LinearModel:
+    """One version; no other row of the registry leaves the executors."""
+    models = models_from_registry(registry.where(F.col("version") == version), model_name)
     if version not in models:
         raise KeyError(f"model version {version} is not registered")
     return models[version]
@@ -98,11 +92,6 @@ class FittedModel:
     weights: LinearModel
 
 
-# Rows per partition of the optimizer's cached input: each L-BFGS iteration
-# is one job over every partition, so small inputs are packed into few.
-ROWS_PER_FIT_PARTITION = 1_000_000
-
-
 def fit_classifier(
     train: DataFrame,
     features: list[str] = MODEL_FEATURES,
@@ -110,18 +99,19 @@ def fit_classifier(
     max_iter: int = 100,
     tol: float = 1e-6,
     threshold: float = 0.5,
-    rows_per_partition: int = ROWS_PER_FIT_PARTITION,
+    partitions: int | None = None,
 ) -> FittedModel:
     """Fit a logistic regression with an intercept and no regularization.
 
     Coefficients come back on the raw feature scale. Pass a stored or
     checkpointed ``train`` table: the optimizer scans it once per iteration.
-    The input is coalesced (never shuffled) to about ``rows_per_partition``
-    rows per partition when it has more partitions than that needs.
+    Rows with an infinite feature are left out, as no finite model fits them;
+    ``partitions`` packs a small input into fewer tasks per iteration.
     """
-    wanted = max(1, -(-train.count() // rows_per_partition))
-    if wanted < train.rdd.getNumPartitions():
-        train = train.coalesce(wanted)
+    finite = [F.abs(F.col(f).cast("double")) < float("inf") for f in features]
+    train = train.where(reduce(Column.__and__, finite))
+    if partitions:
+        train = train.coalesce(partitions)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     lr = LogisticRegression(
         featuresCol="features",
@@ -172,6 +162,14 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
+def _saved_versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Numbers of the version folders of ``name``, registered or not; 0 at least."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/*")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    names = [f.getPath().getName() for f in found]
+    return [0, *[int(n) for n in names if n.isdigit()]]
+
+
 def save_model(
     spark: SparkSession,
     fitted: FittedModel,
@@ -182,8 +180,9 @@ def save_model(
 ) -> LinearModel:
     """Save ``fitted`` as the next version of ``name`` and register it.
 
-    The next version is one above every version in the registry at ``root``
-    and in ``known_versions`` (e.g. versions registered elsewhere). Saving
+    The next version is one above every version in the registry at ``root``,
+    in ``known_versions`` (e.g. versions registered elsewhere) and among the
+    folders that an interrupted save may have left unregistered. Saving
     into a version folder that exists fails rather than overwriting it, so
     two trainings racing for the same number cannot replace each other.
     """
@@ -193,7 +192,7 @@ def save_model(
             known_versions.where(F.col("model_name") == name).select(*registry.columns)
         )
     top = registry.agg(F.max("version")).first()[0]
-    version = int(top or 0) + 1
+    version = max(int(top or 0), *_saved_versions(spark, root, name)) + 1
     fitted.pipeline.write().save(model_path(root, name, version))
     w = fitted.weights
     row = (

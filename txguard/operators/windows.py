@@ -20,7 +20,7 @@ task becomes the job. The two primitives here avoid both problems:
 
     * the end block, rows of the row's own block up to ``t``: a running sum
       within (key, block);
-    * the full blocks strictly between: a frame sum over per-(key, block)
+    * the full blocks strictly between: a bounded frame over per-(key, block)
       totals, at most one row per block and key;
     * the start block, rows of block ``b - L/block`` at or after ``t - L``:
       each row is also emitted as a "ghost" shifted forward by ``L``, into the
@@ -28,8 +28,8 @@ task becomes the job. The two primitives here avoid both problems:
       after ``t``.
 
     Every shuffle is keyed by (key, block), so a hot key is spread over the
-    blocks of its time span. Infinite values are counted apart from the
-    finite sums that are subtracted, so a difference never meets Inf - Inf.
+    blocks of its time span. Sums are only ever added up, never subtracted, so
+    a large amount leaves no trace in frames that it is not in.
 
 Window expressions are written as SQL text: one parse per expression
 instead of a chain of column calls, which keeps planning time small.
@@ -125,22 +125,13 @@ def trailing_totals(
         F.col(time).cast("long").alias("_t"),
         F.col(value).cast("double").alias("_x"),
         F.struct(*cols).alias("_p"),
-    ).selectExpr(
-        "_key",
-        "_b",
-        "_t",
-        "_x",
-        "CASE WHEN _x = double('inf') THEN 0.0 ELSE _x END AS _v",
-        "CAST(_x = double('inf') AS BIGINT) AS _i",
-        "_p",
     )
 
     # Real rows (kind 0) and one ghost per lookback (kind k), shifted by L,
     # generated from a single scan; ghosts carry no payload. A ghost at g
-    # sorts at -2g and a real row at t at -2t + 1, so the frame of rows
-    # strictly before a real row holds the ghosts at or after t (the start
-    # partial, never subtracted from) and the real rows strictly after t (the
-    # end partial is the block's real rows minus those).
+    # sorts at -2g and a real row at t at -2t + 1: before a real row lie the
+    # ghosts at or after t (the start partial), and in the opposite order the
+    # real rows up to t (the end partial).
     copies = ["named_struct('_k', 0, '_b', _b, '_o', -2 * _t + 1, '_p', _p)"]
     for k, label in enumerate(labels, start=1):
         shift = lookbacks[label]
@@ -148,15 +139,13 @@ def trailing_totals(
             f"named_struct('_k', {k}, '_b', _b + {shift // block}, '_o', -2 * (_t + {shift}), "
             f"'_p', CAST(NULL AS {payload}))"
         )
-    union = base.selectExpr("_key", "_x", "_v", "_i", f"inline(array({', '.join(copies)}))")
+    union = base.selectExpr("_key", "_x", f"inline(array({', '.join(copies)}))")
 
     part = "_key, _b"
-    partials = []
-    for m, n in (("1", "n"), ("_v", "s"), ("_i", "i")):
-        real_m = f"CASE WHEN _k = 0 THEN {m} END"
-        partials.append(
-            f"{_running(real_m, part, '_o', 'UNBOUNDED FOLLOWING')} - {_running(real_m, part, '_o', '1 PRECEDING')} AS _end_{n}"
-        )
+    partials = [
+        f"{_running('CASE WHEN _k = 0 THEN 1 END', part, '-_o', 'CURRENT ROW')} AS _end_n",
+        f"CAST({_running('CASE WHEN _k = 0 THEN _x END', part, '-_o', 'CURRENT ROW')} AS DOUBLE) AS _end_s",
+    ]
     for k, label in enumerate(labels, start=1):
         partials.append(f"{_running(f'CASE WHEN _k = {k} THEN 1 END', part, '_o', '1 PRECEDING')} AS _start_{label}_n")
         partials.append(
@@ -164,31 +153,23 @@ def trailing_totals(
         )
     real = union.selectExpr("_key", "_b", "_k", "_p", *partials).where("_k = 0")
 
-    # Full blocks strictly between the start and the end block, as the
-    # difference of running totals over per-(key, block) totals: blocks up to
-    # b - 1 minus blocks up to b - span.
-    blocks = base.groupBy("_key", "_b").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_v").alias("s"), F.sum("_i").alias("i")
-    )
-    spans = sorted({lookbacks[label] // block for label in labels if lookbacks[label] // block > 1})
-    running = [f"{_running(m, '_key', '_b', '1 PRECEDING')} AS _s_{m}_1" for m in ("n", "s", "i")]
-    running += [
-        f"{_running(m, '_key', '_b', f'{span} PRECEDING')} AS _s_{m}_{span}" for span in spans for m in ("n", "s", "i")
-    ]
+    # Full blocks strictly between the start and the end block: blocks
+    # b - span + 1 to b - 1 of the per-(key, block) totals.
+    blocks = base.groupBy("_key", "_b").agg(F.count(F.lit(1)).alias("n"), F.sum("_x").alias("s"))
     middle = ["_key", "_b"]
     for label in labels:
         span = lookbacks[label] // block
-        for m, kind in (("n", "BIGINT"), ("s", "DOUBLE"), ("i", "BIGINT")):
-            value = "0" if span <= 1 else f"_s_{m}_1 - _s_{m}_{span}"
+        for m, kind in (("n", "BIGINT"), ("s", "DOUBLE")):
+            frame = f"(PARTITION BY _key ORDER BY _b RANGE BETWEEN {span - 1} PRECEDING AND 1 PRECEDING)"
+            value = f"coalesce(sum({m}) OVER {frame}, 0)" if span > 1 else "0"
             middle.append(f"CAST({value} AS {kind}) AS _mid_{label}_{m}")
-    mids = blocks.selectExpr("_key", "_b", *running).selectExpr(*middle)
+    mids = blocks.selectExpr(*middle)
 
     joined = real.join(mids, ["_key", "_b"], "inner")
     out = [f"_p.`{c}` AS `{c}`" for c in cols]
     for label in labels:
         n = f"_end_n + _start_{label}_n + _mid_{label}_n"
         total = f"_end_s + _start_{label}_s + _mid_{label}_s"
-        inf = f"_end_i + _mid_{label}_i"
         out.append(f"CAST({n} AS BIGINT) AS {label}_n")
-        out.append(f"CAST(CASE WHEN {inf} > 0 THEN double('inf') ELSE {total} END AS DOUBLE) AS {label}_sum")
+        out.append(f"CAST({total} AS DOUBLE) AS {label}_sum")
     return joined.selectExpr(*out)

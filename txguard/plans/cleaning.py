@@ -13,7 +13,7 @@ from txguard.functions import time as tf
 from txguard.operators import cleaning, features, selection
 from txguard.plans import jobs
 from txguard.plans.common import raw_transactions
-from txguard.session import use_utc, work_path
+from txguard.session import use_utc, output_path
 from txguard.sources import csv as csv_source
 from txguard.sources.tables import read_table, write_parquet
 
@@ -30,7 +30,7 @@ def parse_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_lines(spark: SparkSession, data_dir: str, repair: bool, name: str) -> DataFrame:
     parsed = csv_source.parse_csv_lines(_csv_lines(spark, data_dir), "line", repair_hour_24_times=repair)
-    out = work_path(spark, name)
+    out = output_path(spark, data_dir, name)
     write_parquet(cleaning.clean_transactions(parsed), out)
     return spark.read.parquet(out)
 
@@ -67,14 +67,14 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ``tx_raw``, write the clean table and its quarantine, return the table."""
-    out = work_path(spark, "clean_transactions")
+    out = output_path(spark, data_dir, "clean_transactions")
     jobs.clean_job(spark, raw_transactions(spark, data_dir), out)
     return spark.read.parquet(out)
 
 
 def rejected_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined rows, as written beside the clean table."""
-    out = work_path(spark, "quarantine", "clean_transactions")
+    out = output_path(spark, data_dir, "quarantine", "clean_transactions")
     jobs.clean_job(spark, raw_transactions(spark, data_dir), out)
     return spark.read.parquet(jobs.rejected_path(out))
 

@@ -65,6 +65,6 @@ def registered_model(spark: SparkSession, data_dir: str, version: int) -> Linear
 
 
 def all_registered_models(spark: SparkSession, data_dir: str) -> list[LinearModel]:
-    """Every registered version's frozen weights, by version."""
-    found = models.models_from_registry(model_versions(spark, data_dir), model_name=None)
+    """Every registered version of the fraud model, by version."""
+    found = models.models_from_registry(model_versions(spark, data_dir))
     return [found[v] for v in sorted(found)]

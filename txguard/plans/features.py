@@ -9,13 +9,12 @@ applied.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txguard import schemas as S
 from txguard.operators import features, models, selection
 from txguard.plans import jobs
-from txguard.plans.common import feature_table, range_features, raw_transactions, stored_clean_table
-from txguard.session import work_path
+from txguard.plans.common import clean_table, feature_table, range_features, raw_transactions, stored_clean_table
+from txguard.session import output_path
 
 
 def customer_spend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +55,8 @@ def terminal_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ``tx_raw``, build the feature table, write it (replaced), return it."""
-    clean_path = work_path(spark, "feature_job", "clean")
-    out = work_path(spark, "feature_job", "features")
+    clean_path = output_path(spark, data_dir, "feature_job", "clean")
+    out = output_path(spark, data_dir, "feature_job", "features")
     jobs.clean_job(spark, raw_transactions(spark, data_dir), clean_path, write_rejects=False)
     jobs.feature_job(spark, clean_path, out)
     return spark.read.parquet(out)
@@ -87,9 +86,9 @@ def filter_time_range(
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows of the out-of-time training and test ranges, with their split."""
-    feats = feature_table(spark, data_dir, persist=False)
-    return selection.split_train_test(feats).select("transaction_id", "ts", "tx_fraud", "split")
+    """Clean transactions of the out-of-time training and test ranges, with their split."""
+    timed = features.add_time_columns(clean_table(spark, data_dir))
+    return selection.split_train_test(timed).select("transaction_id", "ts", "tx_fraud", "split")
 
 
 def features_for_date_range(
@@ -119,11 +118,6 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.assemble_features(feature_table(spark, data_dir, persist=False))
 
 
-def feature_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the feature table."""
-    return feature_table(spark, data_dir, persist=False).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-
-
 def terminal_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and frauds per terminal and UTC hour: the table every
     terminal risk window is computed from, for watching terminals."""

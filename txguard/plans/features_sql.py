@@ -152,7 +152,6 @@ SELECT transaction_id,
         terminal_id_nb_tx_30, terminal_id_risk_30]::DOUBLE[] AS features
 FROM features"""
 
-FEATURE_ROW_COUNT = f"WITH {CLEAN_ROWS}\nSELECT CAST(count(*) AS BIGINT) AS rows FROM clean"
 
 TERMINAL_HOUR_TOTALS = f"""WITH {CLEAN_ROWS},
 hours AS (SELECT terminal_id, CAST(floor({EPOCH_SECOND} / 3600.0) AS BIGINT) AS h, tx_fraud FROM clean)

@@ -10,6 +10,7 @@ session has none (a laptop or a unit test) is a private one created.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -57,6 +58,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "txguard", *parts])
 
 
+def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A stable path for an output computed from the tables of ``data_dir``."""
+    return work_path(spark, *parts, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared folder (one per call)."""
     return work_path(spark, *parts, uuid.uuid4().hex)
