@@ -213,7 +213,7 @@ def test_piece_ids_equal_whole_encoding(documents):
 def test_token_totals_follow_changes(spark, tmp_path):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(vocabulary(TOKENIZER))
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))  # the same vocabulary in another library
     schema = "before struct<text:string,source:string,lang:string>, after struct<text:string,source:string,lang:string>"
     one, two = ("some words", "a", "en"), ("other words, more of them", None, "en")
     batches = {"1": [(None, one), (None, one), (None, two), (None, (None, "a", "en"))], "2": [(one, two), (one, None)]}

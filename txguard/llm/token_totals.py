@@ -9,8 +9,9 @@ id before is not counted again, so a job can be rerun after any failure.
 
 from __future__ import annotations
 
-import os
+from base64 import b64decode
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +22,32 @@ SUMS = ("documents", "tokens")
 _SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
-def _counter(model: bytes):
-    """Token counts of the ``text`` column by the tokenizer in ``model``."""
+#: How the byte-level vocabularies split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
-        tokenizer = Tokenizer.from_str(model.decode())
-        tokenizer.encode_special_tokens = True
+@lru_cache(maxsize=1)
+def _encoding(ranks: bytes):
+    import tiktoken
+
+    merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+
+
+def _counter(ranks: bytes):
+    """Token counts of the ``text`` column by the vocabulary in ``ranks``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoding(ranks).encode_ordinary
         for batch in batches:
-            counts: list[int] = []
-            texts = batch.column("text")
-            for start in range(0, len(texts), 64):
-                part = [t or "" for t in texts.slice(start, 64).to_pylist()]
-                counts += [len(e) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            counts = [len(encode(t.as_py() or "")) for t in batch.column("text")]
             rest = [batch.column(c) for c in ("source", "lang", "sign")]
             yield pa.RecordBatch.from_arrays([*rest, pa.array(counts, pa.int64())], ["source", "lang", "sign", "tokens"])
 
     return count
 
 
-def batch_deltas(changes: DataFrame, tokenizer_file: str, version: str) -> DataFrame:
+def batch_deltas(changes: DataFrame, ranks_file: str, version: str) -> DataFrame:
     """Signed sums of ``changes``, which has the structs ``before`` and
     ``after`` with ``text``, ``source`` and ``lang``: null before is an insert,
     null after a delete, and a revision has both.
@@ -51,15 +56,15 @@ def batch_deltas(changes: DataFrame, tokenizer_file: str, version: str) -> DataF
     are documents of no tokens. Repeated changes each count. Sums are combined
     before they are shuffled, so a large source costs one row per task.
     """
-    with open(tokenizer_file, "rb") as f:
-        model = f.read()
+    with open(ranks_file, "rb") as f:
+        ranks = f.read()
     both = F.array(
         F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")),
         F.struct(F.lit(1).alias("sign"), F.col("after").alias("row")),
     )
     images = changes.select(F.explode(both).alias("x")).filter("x.row IS NOT NULL")
     counted = images.select("x.row.text", "x.row.source", "x.row.lang", "x.sign").mapInArrow(
-        _counter(model), "source string, lang string, sign int, tokens long"
+        _counter(ranks), "source string, lang string, sign int, tokens long"
     )
     return (
         counted.withColumn("tokenizer", F.lit(version))
