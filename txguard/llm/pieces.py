@@ -16,6 +16,7 @@ every cut; from these, each chunk's tokens follow independently.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,7 +51,7 @@ class Encoder:
         new = [w for w in words if w not in self.known]
         # The model puts a space before each text; the line end keeps it apart.
         for word, ids in zip(new, self.model.encode(["\n" + w for w in new], num_threads=1)):
-            self.known[word] = np.array(ids[2:], dtype=np.int32).tobytes()
+            self.known[word] = array("i", ids[2:]).tobytes()
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers, without a space put before."""
@@ -189,9 +190,10 @@ def encode_giant(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     """``key`` and ``token_ids`` of texts that are encoded in chunks."""
     margin = _encoder(model).longest
     cut = "key string, chunk int, offset int, first int, last int, text string"
-    chunks = materialize(texts.mapInPandas(_cut(chunk_chars, margin), cut), "chunks").repartition("key", "chunk")
+    chunks = materialize(texts.mapInPandas(_cut(chunk_chars, margin), cut).repartition("key", "chunk"), "chunks")
     matrices = chunks.mapInPandas(_transfers(model), "key string, chunk int, starts array<int>, ends array<int>, matrix array<double>")
     borders = matrices.groupBy("key").applyInPandas(_borders, "key string, chunk int, start int, end int")
+    borders = materialize(borders, "borders")  # so that Spark knows its size and need not move the chunks
     traced = chunks.join(borders, ["key", "chunk"]).mapInPandas(_backtraces(model), "key string, chunk int, ids array<int>")
     parts = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     return traced.groupBy("key").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("token_ids"))
