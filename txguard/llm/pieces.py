@@ -48,7 +48,7 @@ class Encoder:
     def remember(self, words: set[str]) -> None:
         if len(self.known) > _MOST_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
+        new = list(words.difference(self.known))
         # The model puts a space before each text; the line end keeps it apart.
         for word, ids in zip(new, self.model.encode(["\n" + w for w in new], num_threads=1)):
             self.known[word] = array("i", ids[2:]).tobytes()
@@ -59,7 +59,7 @@ class Encoder:
         found = []
         for start in range(0, len(split), 256):
             some = split[start : start + 256]
-            self.remember({w for words in some for w in words})
+            self.remember(set().union(*some))
             found += [b"".join(map(self.known.__getitem__, words)) for words in some]
         return found
 
