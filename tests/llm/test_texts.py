@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from txguard.llm import language, near_duplicates, pieces, quality, secrets, token_totals
@@ -68,6 +70,25 @@ def test_near_duplicates_of_odd_rows(documents):
     assert near_duplicates.near_duplicate_classes(documents([])).count() == 0
 
 
+def test_outlines_rule_no_near_pair_out(spark):
+    rng = random.Random(8)
+    texts = []
+    for size in (12, 60, 400, 3000):
+        base = sentence(rng, size) + " and once more" * rng.randrange(9)
+        texts += [base, base + " the end", " ".join(base.split()[size // 12 :])]
+        texts += [edited(rng, base, n) for n in range(1, 1 + size // 12)][:20]
+    batch = pa.RecordBatch.from_pydict({"key": pa.array([str(n).encode() for n in range(len(texts))]), "text": texts})
+    rows = pa.Table.from_batches(near_duplicates._shingle_lists([batch])).to_pylist()
+    bags = [(np.array(r["shingles"]), np.array(r["weights"])) for r in rows]
+    outline = near_duplicates._OUTLINE
+    pairs = [(near_duplicates.similarity(*bags[i], *bags[j]), *[rows[n][c] for n in (i, j) for c in outline]) for i in range(len(rows)) for j in range(i)]
+    names = ["similarity", *outline, *[f"pivot_{c}" for c in outline]]
+    judged = spark.createDataFrame(pairs, names).select("similarity", near_duplicates._may_link().alias("may")).collect()
+    near = [r for r in judged if r["similarity"] >= near_duplicates.SIMILARITY]
+    assert near and all(r["may"] for r in near)
+    assert sum(r["may"] for r in judged) < len(judged) / 2
+
+
 def test_signatures_estimate_similarity():
     import numpy as np
     import pyarrow as pa

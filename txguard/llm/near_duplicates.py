@@ -16,7 +16,8 @@ A bucket of thousands of copies is not expanded into pairs. Texts with too many
 shingles of their own to be near any other are left out, and every member meets
 one pivot first, the least edited one. Where a bucket still holds several classes afterwards, more
 and more members are pivots for the members of other classes, until each such
-bucket has been compared in full. So no link between classes is lost, and
+bucket has been compared in full. Outlines of the texts, a parity bit for each
+of 512 bins of shingles, rule most pairs of distant texts out before. So no link between classes is lost, and
 links inside a class, which cannot change the result, are never looked for.
 """
 
@@ -38,6 +39,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, SLOTS_PER_BAND = 24, 5  # misses fewer than 1 in 10,000 pairs at 0.8
 _FIRST_PIVOTS, _MORE_PIVOTS = 16, 8
+_PARITIES = tuple(f"parity_{n}" for n in range(8))  # 64 bits each
+_OUTLINE = ("size", "total", *_PARITIES)  # what bounds a text's similarity to others
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -130,12 +133,23 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("key").filter(pa.array(worded)), values], ["key", "buckets"])
 
 
+def _parities(text: np.ndarray, shingle: np.ndarray, count: int) -> np.ndarray:
+    """For each text the parity of its number of shingles in each of the bins
+    that their hashes deal them to, as bits."""
+    bins = len(_PARITIES) * 64
+    place = text * bins + (_mix(shingle) % np.uint64(bins)).astype(np.int64)
+    odd = np.bincount(place, minlength=count * bins) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, -1)
+
+
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in _parts(whole)):
         text, shingle, weight = weighted_shingles(batch.column("text"))
         sizes = np.bincount(text, minlength=batch.num_rows)
+        total = np.bincount(text, weight, minlength=batch.num_rows).astype(np.int64)
+        outline = [sizes, total, *_parities(text, shingle, batch.num_rows).T]
         lists = [_list_array(shingle.astype(np.int64), sizes), _list_array(weight.astype(np.int32), sizes)]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], ["key", "shingles", "weights"])
+        yield pa.RecordBatch.from_arrays([batch.column("key"), *lists, *map(pa.array, outline)], ["key", "shingles", "weights", *_OUTLINE])
 
 
 def similarity(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> float:
@@ -206,10 +220,23 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("key"), F.col("v").alias("root"))
 
 
+def _may_link() -> Column:
+    """Whether a text and its pivot can reach the threshold, by their outlines.
+
+    The parities differ in at most as many bits as there are shingles that only
+    one of the texts has. With shares ``p`` and ``q`` of their weight in such
+    shingles, two texts have a similarity of at most (1 - p)(1 - q) / (1 - pq),
+    which is largest where both have as many of them.
+    """
+    bits = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"pivot_{c}"))) for c in _PARITIES]
+    differ = F.greatest(sum(bits[1:], bits[0]), F.abs(F.col("size") - F.col("pivot_size")))
+    return differ * (1 + SIMILARITY) <= F.greatest("total", "pivot_total") * (2 * (1 - SIMILARITY)) + 1e-6
+
+
 def _more_pairs(shared: DataFrame, roots: DataFrame, pivots: int) -> tuple[DataFrame, int]:
-    """Pairs of different components within a bucket, with about ``pivots``
-    members of the bucket on one side; and the size of the largest bucket that
-    still holds several components (0 if none does)."""
+    """Pairs of different components within a bucket that may be near, with
+    about ``pivots`` members of the bucket on one side; and the size of the
+    largest bucket that still holds several components (0 if none does)."""
     rooted = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket")
     open_ = materialize(rooted.join(mixed, "bucket"), "open_buckets")
@@ -218,14 +245,14 @@ def _more_pairs(shared: DataFrame, roots: DataFrame, pivots: int) -> tuple[DataF
     # buckets of one group of copies have the same pivots.
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
     chosen = open_.filter(draw < F.lit(float(pivots)) / F.col("members"))
-    chosen = chosen.select("bucket", F.col("key").alias("pivot"), F.col("root").alias("pivot_root"))
-    pairs = open_.join(chosen, "bucket").filter("root != pivot_root")
+    chosen = chosen.select("bucket", F.col("key").alias("pivot"), F.col("root").alias("pivot_root"), *[F.col(c).alias(f"pivot_{c}") for c in _OUTLINE])
+    pairs = open_.join(chosen, "bucket").filter((F.col("root") != F.col("pivot_root")) & _may_link())
     return pairs.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct(), largest
 
 
 def _own_shares(shingles: DataFrame) -> DataFrame:
-    """``key`` and ``own``, the share of a text's weight in shingles that no
-    other text has.
+    """``key``, the outline and ``own``, the share of a text's weight in
+    shingles that no other text has.
 
     It bounds the similarity to any other text by 1 - ``own``. And it finds
     the centre of a group of copies: each copy has shingles of its own where
@@ -234,9 +261,8 @@ def _own_shares(shingles: DataFrame) -> DataFrame:
     each = shingles.select(F.xxhash64("key").alias("owner"), F.explode(F.arrays_zip("shingles", "weights")).alias("s"))
     lone = each.groupBy("s.shingles").agg(F.count("*").alias("n"), F.min("owner").alias("owner"), F.min("s.weights").alias("weight"))
     lone = lone.filter("n = 1").groupBy("owner").agg(F.sum("weight").alias("lone"))
-    total = F.aggregate("weights", F.lit(0).cast("long"), lambda n, w: n + w)
-    sized = shingles.select("key", F.xxhash64("key").alias("owner"), total.alias("total"))
-    return sized.join(lone, "owner", "left").select("key", (F.coalesce("lone", F.lit(0)) / F.col("total")).alias("own"))
+    sized = shingles.select("key", F.xxhash64("key").alias("owner"), *_OUTLINE)
+    return sized.join(lone, "owner", "left").select("key", *_OUTLINE, (F.coalesce("lone", F.lit(0)) / F.col("total")).alias("own"))
 
 
 def text_classes(texts: DataFrame) -> DataFrame:
@@ -248,21 +274,25 @@ def text_classes(texts: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").count().filter("count > 1").select("bucket")
     shared = materialize(members.join(buckets, "bucket"), "shared_buckets")
     similar = texts.join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
-    shingles = materialize(similar.mapInArrow(_shingle_lists, "key binary, shingles array<long>, weights array<int>"), "shingles")
+    schema = ", ".join(["key binary, shingles array<long>, weights array<int>", *[f"{c} long" for c in _OUTLINE]])
+    shingles = materialize(similar.mapInArrow(_shingle_lists, schema), "shingles")
 
     able = shared.join(_own_shares(shingles).filter(F.col("own") <= 1 - SIMILARITY + 1e-9), "key")
-    buckets = able.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct("own", "key")).alias("pivot"))
-    buckets = buckets.filter("members > 1").select("bucket", "members", F.col("pivot.key").alias("pivot"))
-    shared = materialize(able.drop("own").join(buckets, "bucket"), "compared_buckets").select("key", "bucket", "members", "pivot")
-    pairs = shared.filter("key != pivot").select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b")).distinct()
-    tested, links, pivots = [], [], _FIRST_PIVOTS
+    buckets = able.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct("own", "key", *_OUTLINE)).alias("pivot"))
+    shared = materialize(able.drop("own").join(buckets.filter("members > 1"), "bucket"), "compared_buckets")
+    pivot = [F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in _OUTLINE]
+    pairs = shared.select("*", *pivot).filter((F.col("key") != F.col("pivot.key")) & _may_link())
+    pairs = pairs.select(F.least("pivot.key", "key").alias("a"), F.greatest("pivot.key", "key").alias("b")).distinct()
+    tested, links, pivots, largest = [], [], _FIRST_PIVOTS, None
     while True:
         pairs = materialize(pairs, "pairs")
         tested.append(pairs)
         links.append(materialize(_verified(pairs, shingles), "links"))
         roots = components(reduce(DataFrame.union, links))
+        if largest is not None and pivots >= _MORE_PIVOTS * largest:  # every member was a pivot
+            return roots
         pairs, largest = _more_pairs(shared.drop("pivot"), roots, pivots)
-        if not largest or pivots >= _MORE_PIVOTS * largest:
+        if not largest:
             return roots
         pairs = pairs.join(reduce(DataFrame.union, tested), ["a", "b"], "left_anti")
         pivots *= _MORE_PIVOTS
