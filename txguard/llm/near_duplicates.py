@@ -229,14 +229,20 @@ def _may_link() -> Column:
     which is largest where both have as many of them.
     """
     bits = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"pivot_{c}"))) for c in _PARITIES]
-    differ = F.greatest(sum(bits[1:], bits[0]), F.abs(F.col("size") - F.col("pivot_size")))
-    return differ * (1 + SIMILARITY) <= F.greatest("total", "pivot_total") * (2 * (1 - SIMILARITY)) + 1e-6
+    larger = F.col("size") - F.col("pivot_size")
+    differ = F.greatest(sum(bits[1:], bits[0]), F.abs(larger))
+    quick = differ * (1 + SIMILARITY) <= F.greatest("total", "pivot_total") * (2 * (1 - SIMILARITY)) + 1e-6
+    p, q = (differ + larger) / 2 / F.col("total"), (differ - larger) / 2 / F.col("pivot_total")
+    return quick & ((1 - p) * (1 - q) >= (SIMILARITY - 1e-9) * (1 - p * q))  # few pairs get to the second part
 
 
-def _more_pairs(shared: DataFrame, roots: DataFrame, pivots: int) -> tuple[DataFrame, int]:
-    """Pairs of different components within a bucket that may be near, with
-    about ``pivots`` members of the bucket on one side; and the size of the
-    largest bucket that still holds several components (0 if none does)."""
+def _more_pairs(shared: DataFrame, roots: DataFrame, before: int, pivots: int) -> tuple[DataFrame, int]:
+    """Pairs of different components within a bucket that may be near; and the
+    size of the largest bucket that still holds several components (0 if none does).
+
+    About ``pivots`` members of a bucket meet all that are drawn after them.
+    The first ``before`` of them have done so already.
+    """
     rooted = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket")
     open_ = materialize(rooted.join(mixed, "bucket"), "open_buckets")
@@ -244,9 +250,11 @@ def _more_pairs(shared: DataFrame, roots: DataFrame, pivots: int) -> tuple[DataF
     # A member's chance to be a pivot depends on its text alone, so that the
     # buckets of one group of copies have the same pivots.
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = open_.filter(draw < F.lit(float(pivots)) / F.col("members"))
-    chosen = chosen.select("bucket", F.col("key").alias("pivot"), F.col("root").alias("pivot_root"), *[F.col(c).alias(f"pivot_{c}") for c in _OUTLINE])
-    pairs = open_.join(chosen, "bucket").filter((F.col("root") != F.col("pivot_root")) & _may_link())
+    open_ = open_.withColumn("draw", draw)
+    place = F.col("draw") * F.col("members")
+    chosen = open_.filter((place >= before) & (place < pivots))
+    chosen = chosen.select("bucket", F.struct("draw", "key").alias("pivot_draw"), F.col("key").alias("pivot"), F.col("root").alias("pivot_root"), *[F.col(c).alias(f"pivot_{c}") for c in _OUTLINE])
+    pairs = open_.join(chosen, "bucket").filter((F.col("root") != F.col("pivot_root")) & (F.col("pivot_draw") < F.struct("draw", "key")) & _may_link())
     return pairs.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct(), largest
 
 
@@ -283,19 +291,19 @@ def text_classes(texts: DataFrame) -> DataFrame:
     pivot = [F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in _OUTLINE]
     pairs = shared.select("*", *pivot).filter((F.col("key") != F.col("pivot.key")) & _may_link())
     pairs = pairs.select(F.least("pivot.key", "key").alias("a"), F.greatest("pivot.key", "key").alias("b")).distinct()
-    tested, links, pivots, largest = [], [], _FIRST_PIVOTS, None
+    tested, links, before, pivots, largest = [], [], 0, _FIRST_PIVOTS, None
     while True:
         pairs = materialize(pairs, "pairs")
         tested.append(pairs)
         links.append(materialize(_verified(pairs, shingles), "links"))
         roots = components(reduce(DataFrame.union, links))
-        if largest is not None and pivots >= _MORE_PIVOTS * largest:  # every member was a pivot
+        if largest is not None and before >= largest:  # every member was a pivot
             return roots
-        pairs, largest = _more_pairs(shared.drop("pivot"), roots, pivots)
+        pairs, largest = _more_pairs(shared.drop("pivot"), roots, before, pivots)
         if not largest:
             return roots
         pairs = pairs.join(reduce(DataFrame.union, tested), ["a", "b"], "left_anti")
-        pivots *= _MORE_PIVOTS
+        before, pivots = pivots, pivots * _MORE_PIVOTS
 
 
 def _key(text: Column) -> Column:
