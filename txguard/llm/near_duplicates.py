@@ -139,7 +139,7 @@ def _parities(text: np.ndarray, shingle: np.ndarray, count: int) -> np.ndarray:
     bins = len(_PARITIES) * 64
     place = text * bins + (_mix(shingle) % np.uint64(bins)).astype(np.int64)
     odd = np.bincount(place, minlength=count * bins) % 2
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, -1)
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, len(_PARITIES))
 
 
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
