@@ -111,14 +111,15 @@ def test_clean_csv_stream_restart_never_repeats_an_id(spark, tmp_path):
     assert b.count() > 0 and b.exceptAll(g).count() == 0 and g.exceptAll(b).count() == 0
 
 
-def test_publisher_routes_predictions_and_dead_letters(spark, tmp_path):
+@pytest.mark.parametrize("dead_folder", ["topics", "dead"])
+def test_publisher_routes_predictions_and_dead_letters(spark, tmp_path, dead_folder):
     folder = data_dir("odd")
     model = registered_model(spark, folder, S.STAGING_VERSION)
     schema = spark.read.parquet(os.path.join(folder, "score_messages.parquet")).schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", "score_messages.parquet").parquet(folder)
     scored = stream_scoring.score_messages(stream, model, "msg_value", keep=("record_id",))
     out = Topic("predictions", format="parquet", path=str(tmp_path / "topics"))
-    dead = Topic("rejected", format="parquet", path=str(tmp_path / "topics"))
+    dead = Topic("rejected", format="parquet", path=str(tmp_path / dead_folder))
     stream_scoring.start_prediction_publisher(scored, out, dead, str(tmp_path / "ck"), trigger=RUN_TO_END).awaitTermination()
     published = read_topic(spark, out)
     rejected = read_topic(spark, dead)
