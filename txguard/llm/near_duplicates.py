@@ -241,7 +241,8 @@ def _more_pairs(shared: DataFrame, roots: DataFrame, before: int, pivots: int) -
     size of the largest bucket that still holds several components (0 if none does).
 
     About ``pivots`` members of a bucket meet all that are drawn after them.
-    The first ``before`` of them have done so already.
+    The first ``before`` of them have done so already. Texts that share several
+    buckets meet in that of the first band only; it stays open until they have.
     """
     rooted = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket")
@@ -253,8 +254,10 @@ def _more_pairs(shared: DataFrame, roots: DataFrame, before: int, pivots: int) -
     open_ = open_.withColumn("draw", draw)
     place = F.col("draw") * F.col("members")
     chosen = open_.filter((place >= before) & (place < pivots))
-    chosen = chosen.select("bucket", F.struct("draw", "key").alias("pivot_draw"), F.col("key").alias("pivot"), F.col("root").alias("pivot_root"), *[F.col(c).alias(f"pivot_{c}") for c in _OUTLINE])
-    pairs = open_.join(chosen, "bucket").filter((F.col("root") != F.col("pivot_root")) & (F.col("pivot_draw") < F.struct("draw", "key")) & _may_link())
+    chosen = chosen.select("bucket", F.struct("draw", "key").alias("pivot_draw"), F.col("key").alias("pivot"), F.col("root").alias("pivot_root"), F.col("buckets").alias("pivot_buckets"), *[F.col(c).alias(f"pivot_{c}") for c in _OUTLINE])
+    apart = (F.col("root") != F.col("pivot_root")) & (F.col("pivot_draw") < F.struct("draw", "key"))
+    here = F.get(F.array_intersect("buckets", "pivot_buckets"), F.lit(0)) == F.col("bucket")
+    pairs = open_.join(chosen, "bucket").filter(apart & _may_link() & here)
     return pairs.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct(), largest
 
 
@@ -273,12 +276,24 @@ def _own_shares(shingles: DataFrame) -> DataFrame:
     return sized.join(lone, "owner", "left").select("key", *_OUTLINE, (F.coalesce("lone", F.lit(0)) / F.col("total")).alias("own"))
 
 
+def _distinct_buckets(able: DataFrame) -> DataFrame:
+    """``bucket``, its number of ``members`` and the least edited one as
+    ``pivot``. Of buckets with the same members only that of the first band
+    stays, and none with a single member."""
+    marks = [F.bit_xor(F.xxhash64("key", F.lit(n))).alias(f"mark_{n}") for n in range(2)]
+    pivot = F.min(F.struct("own", "key", *_OUTLINE)).alias("pivot")
+    buckets = able.groupBy("band", "bucket").agg(F.count("*").alias("members"), pivot, *marks).filter("members > 1")
+    same = buckets.groupBy("members", "mark_0", "mark_1").agg(F.min(F.struct("band", "bucket")).alias("first"), F.min("pivot").alias("pivot"))
+    return same.select("first.bucket", "members", "pivot")
+
+
 def text_classes(texts: DataFrame) -> DataFrame:
     """``key`` and ``root`` for texts that are near another one: all with one
     root are a class. ``texts`` has ``key`` (binary), the same for equal texts
     only, and ``text``; rows may repeat. Roots themselves have no row."""
     found = texts.mapInArrow(_buckets, "key binary, buckets array<long>")
-    members = materialize(found.dropDuplicates(["key"]), "signatures").select("key", F.explode("buckets").alias("bucket"))
+    signed = materialize(found.dropDuplicates(["key"]), "signatures")
+    members = signed.select("key", F.posexplode("buckets").alias("band", "bucket"))
     buckets = members.groupBy("bucket").count().filter("count > 1").select("bucket")
     shared = materialize(members.join(buckets, "bucket"), "shared_buckets")
     similar = texts.join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
@@ -286,8 +301,8 @@ def text_classes(texts: DataFrame) -> DataFrame:
     shingles = materialize(similar.mapInArrow(_shingle_lists, schema), "shingles")
 
     able = shared.join(_own_shares(shingles).filter(F.col("own") <= 1 - SIMILARITY + 1e-9), "key")
-    buckets = able.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct("own", "key", *_OUTLINE)).alias("pivot"))
-    shared = materialize(able.drop("own").join(buckets.filter("members > 1"), "bucket"), "compared_buckets")
+    shared = able.drop("own", "band").join(_distinct_buckets(able), "bucket").join(signed, "key")
+    shared = materialize(shared, "compared_buckets")
     pivot = [F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in _OUTLINE]
     pairs = shared.select("*", *pivot).filter((F.col("key") != F.col("pivot.key")) & _may_link())
     pairs = pairs.select(F.least("pivot.key", "key").alias("a"), F.greatest("pivot.key", "key").alias("b")).distinct()
