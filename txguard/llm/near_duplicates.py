@@ -236,29 +236,33 @@ def _may_link() -> Column:
     return quick & ((1 - p) * (1 - q) >= (SIMILARITY - 1e-9) * (1 - p * q))  # few pairs get to the second part
 
 
-def _more_pairs(shared: DataFrame, roots: DataFrame, before: int, pivots: int) -> tuple[DataFrame, int]:
-    """Pairs of different components within a bucket that may be near; and the
-    size of the largest bucket that still holds several components (0 if none does).
+def _open_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``shared`` in buckets that hold several components, with ``root``."""
+    rooted = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket")
+    return rooted.join(mixed, "bucket")
+
+
+def _more_pairs(open_: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of different components within a bucket that may be near, and the
+    members that have not met all others of their bucket yet.
 
-    About ``pivots`` members of a bucket meet all that are drawn after them.
-    The first ``before`` of them have done so already. Texts that share several
+    About ``pivots`` members of a bucket, less those that left it before, meet
+    all that are drawn after them, and leave it. Texts that share several
     buckets meet in that of the first band only; it stays open until they have.
     """
-    rooted = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket")
-    open_ = materialize(rooted.join(mixed, "bucket"), "open_buckets")
-    largest = open_.agg(F.max("members")).first()[0] or 0
     # A member's chance to be a pivot depends on its text alone, so that the
     # buckets of one group of copies have the same pivots.
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
-    open_ = open_.withColumn("draw", draw)
-    place = F.col("draw") * F.col("members")
-    chosen = open_.filter((place >= before) & (place < pivots))
-    chosen = chosen.select("bucket", F.struct("draw", "key").alias("pivot_draw"), F.col("key").alias("pivot"), F.col("root").alias("pivot_root"), F.col("buckets").alias("pivot_buckets"), *[F.col(c).alias(f"pivot_{c}") for c in _OUTLINE])
+    drawn = open_.withColumn("draw", draw)
+    turn = F.col("draw") * F.col("members") < pivots
+    carried = [F.col(c).alias(f"pivot_{c}") for c in ("root", "buckets", *_OUTLINE)]
+    chosen = drawn.filter(turn).select("bucket", F.struct("draw", "key").alias("pivot_draw"), F.col("key").alias("pivot"), *carried)
     apart = (F.col("root") != F.col("pivot_root")) & (F.col("pivot_draw") < F.struct("draw", "key"))
     here = F.get(F.array_intersect("buckets", "pivot_buckets"), F.lit(0)) == F.col("bucket")
-    pairs = open_.join(chosen, "bucket").filter(apart & _may_link() & here)
-    return pairs.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct(), largest
+    pairs = drawn.join(chosen, "bucket").filter(apart & _may_link() & here)
+    pairs = pairs.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct()
+    return pairs, drawn.filter(~turn).drop("draw", "root")
 
 
 def _own_shares(shingles: DataFrame) -> DataFrame:
@@ -306,19 +310,18 @@ def text_classes(texts: DataFrame) -> DataFrame:
     pivot = [F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in _OUTLINE]
     pairs = shared.select("*", *pivot).filter((F.col("key") != F.col("pivot.key")) & _may_link())
     pairs = pairs.select(F.least("pivot.key", "key").alias("a"), F.greatest("pivot.key", "key").alias("b")).distinct()
-    tested, links, before, pivots, largest = [], [], 0, _FIRST_PIVOTS, None
+    shared, tested, links, pivots = shared.drop("pivot"), [], [], _FIRST_PIVOTS
     while True:
         pairs = materialize(pairs, "pairs")
         tested.append(pairs)
         links.append(materialize(_verified(pairs, shingles), "links"))
         roots = components(reduce(DataFrame.union, links))
-        if largest is not None and before >= largest:  # every member was a pivot
-            return roots
-        pairs, largest = _more_pairs(shared.drop("pivot"), roots, before, pivots)
-        if not largest:
+        open_ = materialize(_open_buckets(shared, roots), "open_buckets")
+        if open_.isEmpty():
             return roots
+        pairs, shared = _more_pairs(open_, pivots)
         pairs = pairs.join(reduce(DataFrame.union, tested), ["a", "b"], "left_anti")
-        before, pivots = pivots, pivots * _MORE_PIVOTS
+        pivots *= _MORE_PIVOTS
 
 
 def _key(text: Column) -> Column:
