@@ -134,7 +134,7 @@ def test_exact_auc_matches_all_pairs_with_ties(spark, bins):
     rng = random.Random(bins)
     pairs = [(float(rng.randrange(0, 20)), rng.randrange(2)) for _ in range(300)]
     df = spark.createDataFrame(pairs, "margin double, tx_fraud long")
-    assert metrics.roc_auc(df, bins=bins).first()["auc"] == pytest.approx(_brute_auc(pairs), rel=1e-12)
+    assert metrics.roc_auc(df, partitions=bins).first()["auc"] == pytest.approx(_brute_auc(pairs), rel=1e-12)
 
 
 def test_auc_is_null_without_one_class(spark):

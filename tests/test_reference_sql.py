@@ -55,6 +55,8 @@ CASES = {
     "fraud_recall": (models.fraud_recall, models_sql.FRAUD_RECALL, None, False),
     "roc_auc_hard": (models.roc_auc_hard, models_sql.ROC_AUC_HARD, None, False),
     "roc_auc_probability": (models.roc_auc_probability, models_sql.ROC_AUC_PROBABILITY, None, False),
+    "model_promotion_check": (models.model_promotion_check, models_sql.MODEL_PROMOTION_CHECK, ["version"], False),
+    "alert_threshold_table": (models.alert_threshold_table, models_sql.ALERT_THRESHOLD_TABLE, ["threshold_pct"], False),
     "decode_score_messages": (messages.decode_score_messages, messages_sql.DECODE_SCORE_MESSAGES, ["record_id"], False),
     "validate_score_messages": (messages.validate_score_messages, messages_sql.VALIDATE_SCORE_MESSAGES, ["record_id"], False),
     "rejected_message_reasons": (messages.rejected_message_reasons, messages_sql.REJECTED_MESSAGE_REASONS, ["reason"], False),

@@ -31,7 +31,8 @@ class LinearModel:
     def margin(self) -> Column:
         z = F.lit(float(self.intercept))
         for name, w in zip(self.feature_names, self.coefficients):
-            z = z + F.lit(float(w)) * F.col(name).cast("double")
+            if w:  # 0 times an infinite amount would not be 0
+                z = z + F.lit(float(w)) * F.col(name).cast("double")
         return z
 
     def probability(self) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txguard.functions.scoring import LinearModel, true_positive_flag
+from txguard.session import materialize
 
 
 def auc_hard(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
@@ -88,6 +89,57 @@ def true_positive_flags(scored: DataFrame, label: str = "tx_fraud", prediction:
     return scored.select("transaction_id", label, prediction, true_positive_flag(label, prediction).alias("is_tp"))
 
 
+def promotion_check(df: DataFrame, latest: LinearModel, others: list[LinearModel], label: str = "tx_fraud") -> DataFrame:
+    """Whether each of ``others`` beats ``latest`` on the rows of ``df`` by more
+    than chance: version, auc_diff, std_error, low, high, verdict.
+
+    Both models predict the same rows, so the error comes from the rows on
+    which they differ. The interval covers 95 %; the numbers are null, and the
+    verdict 'unclear', where a class has fewer than two rows.
+    """
+    y, aggs = F.col(label), []
+    for m in others:
+        gain = m.prediction() - latest.prediction()
+        for kind, d in (("fraud", F.when(y == 1, gain)), ("genuine", F.when(y == 0, -gain))):
+            stats = F.struct(F.count(d).alias("n"), F.avg(d).alias("mean"), F.var_samp(d).alias("var"))
+            aggs.append(stats.alias(f"v{m.version}_{kind}"))
+    if not others:
+        return df.sparkSession.createDataFrame([], "version int, auc_diff double, std_error double, low double, high double, verdict string")
+    versions = [F.struct(F.lit(m.version).cast("int").alias("version"), *[F.col(f"v{m.version}_{k}").alias(k) for k in ("fraud", "genuine")]) for m in others]
+    rows = df.agg(*aggs).select(F.inline(F.array(*versions)))
+    enough = (F.col("fraud.n") > 1) & (F.col("genuine.n") > 1)
+    error = F.sqrt(F.try_divide("fraud.var", "fraud.n") + F.try_divide("genuine.var", "genuine.n")) / 2
+    rows = rows.select("version", F.when(enough, (F.col("fraud.mean") + F.col("genuine.mean")) / 2).alias("auc_diff"), F.when(enough, error).alias("std_error"))
+    rows = rows.select("*", (F.col("auc_diff") - 1.96 * F.col("std_error")).alias("low"), (F.col("auc_diff") + 1.96 * F.col("std_error")).alias("high"))
+    return rows.withColumn("verdict", F.when(F.col("low") > 0, "better").when(F.col("high") < 0, "worse").otherwise("unclear"))
+
+
+def alert_thresholds(scored: DataFrame, label: str = "tx_fraud") -> DataFrame:
+    """What an alert above each whole percentage of ``p_fraud`` from 1 to 99
+    costs and catches: threshold_pct, alerts, tp, precision, recall_pct and
+    caught_amount. One pass totals the rows by the highest percentage that
+    they exceed."""
+    p, fraud = F.col("p_fraud"), F.col(label) == 1
+    near = F.floor(p * 100).cast("int")
+    # Rounding may put the product on the wrong side of a whole number.
+    level = F.when(F.isnan(p), 99).when(p > (near + 1) / 100, near + 1).when(p > near / 100, near).otherwise(near - 1)
+    levels = scored.groupBy(F.greatest(F.lit(0), F.least(F.lit(99), level)).alias("level")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if(fraud).alias("tp"), F.sum(F.when(fraud, F.col("tx_amount"))).alias("caught")
+    )
+    none = scored.sparkSession.range(100).select(F.col("id").cast("int").alias("pct"), F.lit(0).alias("alerts"), F.lit(0).alias("tp"), F.lit(0.0).alias("caught"))
+    reached = levels.select(F.explode(F.sequence(F.lit(0), "level")).alias("pct"), "alerts", "tp", "caught").union(none)
+    table = reached.groupBy("pct").agg(*[F.sum(c).alias(c) for c in ("alerts", "tp", "caught")])
+    frauds = F.max("tp").over(Window.partitionBy())  # 100 rows; all frauds are at 0
+    return table.withColumn("frauds", frauds).filter("pct > 0").select(
+        F.col("pct").alias("threshold_pct"),
+        "alerts",
+        "tp",
+        F.try_divide("tp", "alerts").alias("precision"),
+        F.try_divide(F.col("tp") * 100.0, F.col("frauds").cast("double")).alias("recall_pct"),
+        F.col("caught").alias("caught_amount"),
+    )
+
+
 def _score_ranges(data: DataFrame, bins: int, rel_err: float) -> DataFrame:
     """Add ``bucket``: the quantile range of the score, 0 .. bins - 1."""
     probs = [i / bins for i in range(1, bins)]
@@ -110,9 +162,8 @@ def _labelled_scores(scored: DataFrame, score: str, label: str) -> DataFrame:
 
 def _range_offsets(per_range: DataFrame) -> tuple[DataFrame, int, int]:
     """Negatives below each range as a small table ``(bucket, below)``, plus the
-    totals of positives and negatives. ``per_range`` has one row per quantile
-    range, so at most ``bins + 1`` rows reach the driver and come back as a
-    broadcast table."""
+    totals of positives and negatives. ``per_range`` has one row per range of
+    scores; these rows reach the driver and come back as a broadcast table."""
     rows = sorted((int(r["bucket"]), int(r["pos"]), int(r["neg"])) for r in per_range.collect())
     offsets, below, positives = [], 0, 0
     for bucket, pos, neg in rows:
@@ -123,36 +174,21 @@ def _range_offsets(per_range: DataFrame) -> tuple[DataFrame, int, int]:
     return F.broadcast(table), positives, below
 
 
-# Score ranges of the exact AUC: about one per million rows, within bounds.
-ROWS_PER_SCORE_RANGE = 1_000_000
-MIN_SCORE_RANGES, MAX_SCORE_RANGES = 16, 4096
-
-
-def score_range_count(rows: int) -> int:
-    wanted = -(-rows // ROWS_PER_SCORE_RANGE)
-    return min(MAX_SCORE_RANGES, max(MIN_SCORE_RANGES, wanted))
-
-
-def roc_auc(
-    scored: DataFrame, score: str = "margin", label: str = "tx_fraud", bins: int | None = None, rel_err: float | None = None
-) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str = "margin", label: str = "tx_fraud", partitions: int | None = None) -> DataFrame:
     """Exact ROC AUC of ``score`` against a 0/1 label: the chance that a random
     positive scores above a random negative, ties counting one half. One row
     ``auc``; null when a class is absent.
 
-    Scores are cut into ``bins`` quantile ranges (by default about one per
-    million rows, 16 to 4096), each ordered in its own task; the ranges only
-    spread the work, the result does not depend on them. Pass a stored table:
-    it is counted, sketched and then aggregated.
+    Rows are totalled per score, and the totals are range partitioned and
+    stored. Each part is ordered in its own task; one row per part reaches the
+    driver. ``partitions`` (by default the session's shuffle partitions) only
+    spreads the work.
     """
-    if bins is None:
-        bins = score_range_count(scored.count())
-    if rel_err is None:
-        rel_err = min(1e-3, 0.25 / bins)
-    data = _score_ranges(_labelled_scores(scored, score, label), bins, rel_err)
-    per_score = data.groupBy("bucket", "s").agg(
+    parts = partitions or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_score = _labelled_scores(scored, score, label).groupBy("s").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
     )
+    per_score = materialize(per_score.repartitionByRange(parts, "s").withColumn("bucket", F.spark_partition_id()), "scores")
     per_range = per_score.groupBy("bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     offsets, positives, negatives = _range_offsets(per_range)
     in_range = Window.partitionBy("bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
@@ -192,13 +228,3 @@ def metric_table(spark: SparkSession, experiment: str, values: dict[str, float |
     run = run_name or default_run_name(experiment)
     rows = [(experiment, run, name, None if v is None else float(v)) for name, v in values.items()]
     return spark.createDataFrame(rows, METRIC_SCHEMA)
-
-
-def metric_rows(spark: SparkSession, experiment: str, metrics: DataFrame, run_name: str | None = None) -> DataFrame:
-    """Unpivot a one-row DataFrame of named doubles into metric rows."""
-    run = run_name or default_run_name(experiment)
-    names = metrics.columns
-    long = metrics.select(
-        F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names]))
-    )
-    return long.select(F.lit(experiment).alias("experiment"), F.lit(run).alias("run_name"), "metric", "value")

@@ -77,8 +77,7 @@ def roc_auc_hard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Scanned three times (quantiles, range totals, pairs): checkpoint it.
-    return materialize(_scored(spark, data_dir, S.LATEST_VERSION, *S.TEST_RANGE).select("margin", "tx_fraud"))
+    return _scored(spark, data_dir, S.LATEST_VERSION, *S.TEST_RANGE).select("margin", "tx_fraud")
 
 
 def roc_auc_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,27 @@ def roc_auc_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc_probability(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
     """ROC AUC of version 3's probability on the test range from quantile bins."""
-    return metrics.roc_auc_binned(_test_margins(spark, data_dir), "margin", bins=bins)
+    return metrics.roc_auc_binned(materialize(_test_margins(spark, data_dir)), "margin", bins=bins)
+
+
+def _latest(found: list[LinearModel]) -> LinearModel:
+    return next(m for m in reversed(found) if m.stage == "production")
+
+
+def model_promotion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each other registered version beats the production one on the
+    validation week by more than chance."""
+    found = all_registered_models(spark, data_dir)
+    latest = _latest(found)
+    week = range_features(spark, data_dir, *S.VALIDATION_RANGE)
+    return metrics.promotion_check(week, latest, [m for m in found if m is not latest])
+
+
+def alert_threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts, precision, recall and caught amount of the production model on
+    the test range, for each alert threshold from 1 to 99 percent."""
+    latest = _latest(all_registered_models(spark, data_dir))
+    return metrics.alert_thresholds(models.score(range_features(spark, data_dir, *S.TEST_RANGE), latest))
 
 
 def validate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

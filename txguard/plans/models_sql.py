@@ -99,3 +99,37 @@ ranked AS (
 SELECT CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
             ELSE CAST(sum(pos * (2 * below + neg)) AS DOUBLE) / (2.0 * sum(pos) * sum(neg)) END AS auc
 FROM ranked"""
+
+MODEL_PROMOTION_CHECK = _scored(_IN_VALIDATION, "TRUE") + """,
+gains AS (
+    SELECT o.version, o.tx_fraud,
+           CASE WHEN o.tx_fraud = 1 THEN 1 ELSE -1 END * (o.prediction - l.prediction) AS d
+    FROM predicted o JOIN predicted l USING (transaction_id)
+    WHERE l.version = (SELECT max(version) FROM model_versions WHERE stage = 'production') AND o.version != l.version
+),
+classes AS (
+    SELECT version, tx_fraud, count(*) AS n, avg(d) AS mean, var_samp(d) AS var
+    FROM gains WHERE tx_fraud IN (0, 1) GROUP BY version, tx_fraud
+),
+compared AS (
+    SELECT m.version, (f.mean + g.mean) / 2 AS auc_diff, sqrt(f.var / f.n + g.var / g.n) / 2 AS std_error
+    FROM (SELECT version FROM model_versions WHERE stage != 'production') m
+    LEFT JOIN classes f ON f.version = m.version AND f.tx_fraud = 1 AND f.n > 1
+    LEFT JOIN classes g ON g.version = m.version AND g.tx_fraud = 0 AND g.n > 1
+)
+SELECT version, auc_diff, CASE WHEN auc_diff IS NOT NULL THEN std_error END AS std_error,
+       auc_diff - 1.96 * std_error AS low, auc_diff + 1.96 * std_error AS high,
+       CASE WHEN auc_diff - 1.96 * std_error > 0 THEN 'better'
+            WHEN auc_diff + 1.96 * std_error < 0 THEN 'worse' ELSE 'unclear' END AS verdict
+FROM compared"""
+
+ALERT_THRESHOLD_TABLE = _scored(_IN_TEST, "stage = 'production'").replace("f.tx_fraud,", "f.tx_fraud, f.tx_amount,") + """
+SELECT CAST(t.pct AS INTEGER) AS threshold_pct,
+       count(*) FILTER (WHERE p_fraud > t.pct / 100.0::DOUBLE) AS alerts,
+       count(*) FILTER (WHERE p_fraud > t.pct / 100.0::DOUBLE AND tx_fraud = 1) AS tp,
+       CASE WHEN alerts > 0 THEN tp / alerts END AS precision,
+       CASE WHEN count(*) FILTER (WHERE tx_fraud = 1) > 0
+            THEN 100.0::DOUBLE * tp / count(*) FILTER (WHERE tx_fraud = 1) END AS recall_pct,
+       coalesce(sum(tx_amount) FILTER (WHERE p_fraud > t.pct / 100.0::DOUBLE AND tx_fraud = 1), 0.0) AS caught_amount
+FROM range(1, 100) t(pct) LEFT JOIN predicted ON TRUE
+GROUP BY t.pct"""
