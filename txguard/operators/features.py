@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from txguard import schemas as S
 from txguard.functions import time as tf
+from txguard.operators.selection import sample_rows
 from txguard.operators.windows import bucket_frame_sums, trailing_totals
 
 
@@ -218,3 +219,16 @@ def features_for_date_range(
     )
     feats = build_features(needed, window_days, delay_days, block_seconds)
     return feats.where(F.col("ts").between(tf.parse_utc(start), end_ts))
+
+
+def features_of_sample(clean: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
+    """The feature rows of ``n`` sampled transactions (see ``sample_rows``),
+    computed from the transactions of their customers and terminals only.
+
+    ``n`` rows reach the driver and become filters on the scan of ``clean``,
+    which should be a stored table.
+    """
+    chosen = sample_rows(clean.select("transaction_id", "customer_id", "terminal_id"), n, seed).collect()
+    ids, customers, terminals = ([r[i] for r in chosen] for i in range(3))
+    history = clean.where(F.col("customer_id").isin(customers) | F.col("terminal_id").isin(terminals))
+    return build_features(history).where(F.col("transaction_id").isin(ids))

@@ -107,8 +107,7 @@ def features_for_date_range(
 
 def sample_scoring_rows(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
     """A seeded sample of ``n`` scoring records, each equally likely."""
-    records = scoring_records(spark, data_dir)
-    return selection.sample_rows(records, n, seed).select(
+    return features.features_of_sample(stored_clean_table(spark, data_dir), n, seed).select(
         "transaction_id", "ts", "tx_amount", "tx_fraud", "terminal_id_risk_30"
     )
 

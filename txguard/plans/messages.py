@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txguard import schemas as S
 from txguard.operators import features, messages, selection
 from txguard.plans import jobs
-from txguard.plans.common import feature_table, registered_model
+from txguard.plans.common import feature_table, registered_model, stored_clean_table
 from txguard.session import fresh_path, use_utc
 from txguard.sources.tables import read_table
 from txguard.sources.topics import Topic, publish, read_topic
@@ -110,7 +110,7 @@ def publish_scoring_sample(spark: SparkSession, data_dir: str, n: int = 10, seed
     """Publish up to ``n`` sampled feature rows to the input topic (a folder
     topic below the shared folder) and return the messages written."""
     topic = Topic("tx-features", format="parquet", path=fresh_path(spark, "topics"))
-    jobs.publish_job(feature_table(spark, data_dir, persist=False), topic, n, seed)
+    jobs.publish_job(features.features_of_sample(stored_clean_table(spark, data_dir), n, seed), topic, n, seed)
     return read_topic(spark, topic)
 
 

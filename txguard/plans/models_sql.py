@@ -15,10 +15,8 @@ def margin_sql(features: str = "f", model: str = "m") -> str:
     """The margin of the model row ``model`` for the feature row ``features``."""
     terms = [f"{model}.intercept"]
     for name in MODEL_FEATURES:
-        terms.append(
-            f"coalesce({model}.coefficients[list_position({model}.feature_names, '{name}')], 0.0)"
-            f" * CAST({features}.{name} AS DOUBLE)"
-        )
+        weight = f"coalesce({model}.coefficients[list_position({model}.feature_names, '{name}')], 0.0)"
+        terms.append(f"CASE WHEN {weight} = 0 THEN 0.0 ELSE {weight} * CAST({features}.{name} AS DOUBLE) END")
     return "\n           + ".join(terms)
 
 
