@@ -109,7 +109,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, block: int = 16_3
 
     keys = ("dims", "block", "query_block")
     asked = stored.filter(is_query).select("*", *side("query_block", query_blocks, "block", blocks))
-    held = stored.select("*", *side("block", blocks, "query_block", query_blocks))
+    # New columns, so that Spark tells the two sides of one table apart.
+    own = stored.select(*[F.col(c).alias(c) for c in stored.columns])
+    held = own.select("*", *side("block", blocks, "query_block", query_blocks))
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(_searcher(k), _FOUND)
     best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
