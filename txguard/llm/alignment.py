@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,9 +79,10 @@ def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Aligner:
     """Aligns words by two vocabularies and remembers those it met lately."""
 
-    def __init__(self, ranks: bytes, pieces: bytes):
+    def __init__(self, ranks: bytes, pieces: bytes, grouped: bool = True):
         import sentencepiece
 
+        self.grouped = grouped  # else only tokens and links are looked for
         self.a = _encoding(ranks)
         self.a_size = np.array([len(self.a.decode_single_token_bytes(n)) for n in range(self.a.n_vocab)])
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
@@ -97,23 +99,24 @@ class Aligner:
     def _align(self, words: list[str]) -> None:
         # The model puts a space before each text; the line end keeps it apart.
         pieces = [ids[2:] for ids in self.b.encode(["\n" + w for w in words], num_threads=1)]
-        back = [b"".join([self.b_bytes[n] for n in ids]) == w.encode() for w, ids in zip(words, pieces)]
-        self.known.update((w, _NO_TOKENS) for w, same in zip(words, back) if not same)
-        words, pieces = ([x for x, same in zip(side, back) if same] for side in (words, pieces))
+        if b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(pieces))) != "".join(words).encode():
+            back = [b"".join([self.b_bytes[n] for n in ids]) == w.encode() for w, ids in zip(words, pieces)]
+            self.known.update((w, _NO_TOKENS) for w, same in zip(words, back) if not same)
+            words, pieces = ([x for x, same in zip(side, back) if same] for side in (words, pieces))
         if not words:
             return
         tokens = [self.a.encode_ordinary(w) for w in words]
         # Words are aligned as one text, in which their borders are shared cuts.
-        a, b = (np.fromiter((n for ids in side for n in ids), dtype=np.int64) for side in (tokens, pieces))
+        a, b = (np.array(list(chain.from_iterable(side)), dtype=np.int64) for side in (tokens, pieces))
         a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
-        cuts = shared_cuts(a_ends, b_ends)
-        a_last, b_last = cuts, np.searchsorted(b_ends, a_ends[cuts])
+        a_last = shared_cuts(a_ends, b_ends) if self.grouped else np.zeros(0, dtype=np.int64)
+        b_last = np.searchsorted(b_ends, a_ends[a_last])
         of_a, of_b = overlaps(a_ends, b_ends)
         links = ((b[of_b] << 32) + a[of_a]).tobytes()
         borders = np.cumsum([len(ids) for ids in tokens]) - 1
         link_ends = (np.searchsorted(of_a, borders, side="right") * 8).tolist()
-        group_ends = (np.searchsorted(a_last, borders) + 1).tolist()
-        a_names, b_names = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        group_ends = np.searchsorted(a_last, borders, side="right").tolist()
+        a_names, b_names = (list(map(str, ids.tolist())) if self.grouped else [] for ids in (a, b))
         groups, i, k = [], 0, 0
         for j, l in zip((a_last + 1).tolist(), (b_last + 1).tolist()):
             groups.append(f"{a_names[i] if j == i + 1 else ','.join(a_names[i:j])}|{b_names[k] if l == k + 1 else ','.join(b_names[k:l])}")
@@ -142,9 +145,9 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(ranks: bytes, pieces: bytes) -> Aligner:
+def _aligner(ranks: bytes, pieces: bytes, grouped: bool = True) -> Aligner:
     """One per Python worker, which Spark reuses for many tasks."""
-    return Aligner(ranks, pieces)
+    return Aligner(ranks, pieces, grouped)
 
 
 class Block:
@@ -194,7 +197,7 @@ def _count_links(ranks: bytes, pieces: bytes):
 
         links, counts = _NO_LINKS, _NO_LINKS
         for part in (p for batch in batches for p in _parts(batch)):
-            block = Block(_aligner(ranks, pieces), part.column("text"))
+            block = Block(_aligner(ranks, pieces, grouped=False), part.column("text"))
             times = np.bincount(block.codes, minlength=len(block.found))
             links, counts = _summed(np.append(links, block.links), np.append(counts, np.repeat(times, block.sizes)))
             if len(links) > _OPEN_PAIRS:
