@@ -189,7 +189,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.filter(F.col("vec_id").isNotNull() & ~bad & some).select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vector"))
 
 
-def nearest_found(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int = 512, block: int = 8_192, width: int = 128) -> DataFrame:
+def nearest_found(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int = 256, block: int = 8_192, width: int = 32) -> DataFrame:
     """Near the ``k`` best other rows for every row where ``is_query``:
     ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
