@@ -20,6 +20,7 @@ from txguard.plans.common import registered_model
 from txguard.sources import csv as csv_source
 from txguard.sources.topics import Topic, read_topic
 from txguard.streaming import cleaning as stream_cleaning
+from txguard.streaming import predictions
 from txguard.streaming import scoring as stream_scoring
 
 RUN_TO_END = {"availableNow": True}
@@ -33,6 +34,48 @@ def test_stream_results_equal_the_batch_answer(spark, scale):
     assert_same_rows(streams.stream_predicted_fraud_count(spark, folder), folder, messages_sql.STREAM_PREDICTED_FRAUD_COUNT)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_prediction_table_equals_the_batch_answer(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(streams.prediction_table_stream(spark, folder), folder, messages_sql.PREDICTION_TABLE_STREAM, key=["transaction_id"])
+
+
+def test_prediction_table_ignores_order_batches_and_repeated_batches(spark, tmp_path):
+    """Made-up scored messages: late, repeated and invalid ones, in three orders."""
+    rows = [(n, n * 7 % 23, n % 5 > 0, float(n)) for n in range(120)]
+    schema = "record_id long, transaction_id long, valid boolean, p_fraud double"
+
+    def table(name, order, files):
+        landing = tmp_path / name
+        landing.mkdir()
+        current = predictions.prediction_table(spark, str(tmp_path / f"{name}-table"), buckets=3)
+        for start in range(0, len(order), len(order) // files):
+            part = spark.createDataFrame([rows[i] for i in order[start : start + len(order) // files]], schema)
+            timed = part.selectExpr(
+                "*", "timestamp_seconds(record_id % 40) AS msg_timestamp", "timestamp_seconds(record_id) AS ts",
+                "record_id % 2 AS tx_fraud", "p_fraud % 2 AS prediction",
+            )
+            timed.coalesce(1).write.mode("append").parquet(str(landing))
+            stream = spark.readStream.schema(timed.schema).option("maxFilesPerTrigger", 1).parquet(str(landing))
+            # Each start is a restart from the same checkpoint.
+            predictions.start_prediction_table(stream, current, str(tmp_path / f"{name}-ck"), RUN_TO_END).awaitTermination()
+        return current
+
+    def content(current):
+        return sorted(map(tuple, current.read().collect()))
+
+    forward = table("forward", list(range(120)), 4)
+    shuffled = table("shuffled", [i * 49 % 120 for i in range(120)], 3)
+    once = table("once", list(range(120))[::-1], 1)
+    assert content(forward) == content(shuffled) == content(once)
+    assert sum(r[-1] for r in content(once)) == 96 and len(content(once)) == 23
+    # A batch that is repeated after a failure gives the same table.
+    last = spark.read.parquet(str(tmp_path / "once")).where("valid").withColumn("last_received", F.col("msg_timestamp"))
+    before = content(once)
+    once.merge(last.withColumn("deliveries", F.lit(1)), 0, predictions.newest_predictions)
+    assert content(once) == before
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_clean_csv_stream_keeps_one_row_per_batch_id(spark, scale):
     folder = data_dir(scale)

@@ -131,6 +131,12 @@ def _terminal_columns(window_days, kind: str) -> list[Column]:
     return cols
 
 
+def terminal_risk_by_hour(hourly: DataFrame, window_days=S.WINDOW_DAYS, delay_days: int = S.LABEL_DELAY_DAYS) -> DataFrame:
+    """Delayed counts and fraud shares per terminal and hour, from hourly totals."""
+    frames = terminal_frames(hourly, window_days, delay_days)
+    return frames.select("terminal_id", "_h", *_terminal_columns(window_days, "risk"))
+
+
 def join_hourly(df: DataFrame, hourly: DataFrame) -> DataFrame:
     """Attach hourly terminal columns to each transaction of that hour.
 

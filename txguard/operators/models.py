@@ -69,6 +69,14 @@ def model_version(registry: DataFrame, version: int, model_name: str = MODEL_NAM
     return models[version]
 
 
+def production_model(registry: DataFrame, model_name: str = MODEL_NAME) -> LinearModel:
+    """The version whose stage is ``production``, the newest if there are several."""
+    models = models_from_registry(registry.where(F.col("stage") == "production"), model_name)
+    if not models:
+        raise KeyError(f"no version of {model_name} is in production")
+    return models[max(models)]
+
+
 def score(df: DataFrame, model: LinearModel, prefix: str = "") -> DataFrame:
     """Add ``margin``, ``p_fraud`` and ``prediction`` of one model version."""
     return df.select("*", *model.score_columns(prefix))

@@ -79,10 +79,7 @@ def filter_time_range(
     end: str = S.VALIDATION_RANGE[1],
 ) -> DataFrame:
     """Feature rows with ``start <= ts <= end`` (default the validation week)."""
-    rows = range_features(spark, data_dir, start, end)
-    windows = [c for w in S.WINDOW_DAYS for c in (S.customer_count_col(w), S.customer_avg_col(w))]
-    windows += [c for w in S.WINDOW_DAYS for c in (S.terminal_count_col(w), S.terminal_risk_col(w))]
-    return rows.select("transaction_id", "ts", *windows)
+    return range_features(spark, data_dir, start, end)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +96,7 @@ def features_for_date_range(
 ) -> DataFrame:
     """Feature rows of ``[start, end]`` from a stored clean table, reading
     only the history their windows can reach."""
-    return range_features(spark, data_dir, start, end).select(
-        "transaction_id", "ts", "tx_amount", "tx_fraud", "is_weekend", "is_night",
-        S.customer_count_col(30), S.customer_avg_col(30), S.terminal_count_col(30), S.terminal_risk_col(30),
-    )
+    return range_features(spark, data_dir, start, end)
 
 
 def sample_scoring_rows(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:

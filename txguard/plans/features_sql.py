@@ -127,11 +127,7 @@ SELECT transaction_id, terminal_id,
        {_totals('nb_fraud_delay_window_30', 'nb_tx_delay_window_30', -888)}
 FROM hours"""
 
-FILTER_TIME_RANGE = f"""WITH {WINDOWED_ROWS}
-SELECT transaction_id, ts, customer_id_nb_tx_1, customer_id_avg_amount_1, customer_id_nb_tx_7,
-       customer_id_avg_amount_7, customer_id_nb_tx_30, customer_id_avg_amount_30, terminal_id_nb_tx_1,
-       terminal_id_risk_1, terminal_id_nb_tx_7, terminal_id_risk_7, terminal_id_nb_tx_30, terminal_id_risk_30
-FROM features WHERE t BETWEEN {VALIDATE_FROM} AND {VALIDATE_TO}"""
+FILTER_TIME_RANGE = BUILD_FEATURE_TABLE + f"\nWHERE t BETWEEN {VALIDATE_FROM} AND {VALIDATE_TO}"
 
 SPLIT_TRAIN_TEST = f"""WITH {WINDOWED_ROWS}
 SELECT transaction_id, ts, tx_fraud,
@@ -139,10 +135,7 @@ SELECT transaction_id, ts, tx_fraud,
 FROM features
 WHERE t BETWEEN {TRAIN_FROM} AND {TRAIN_TO} OR t BETWEEN {TEST_FROM} AND {TEST_TO}"""
 
-FEATURES_FOR_DATE_RANGE = f"""WITH {WINDOWED_ROWS}
-SELECT transaction_id, ts, tx_amount, tx_fraud, is_weekend, is_night, customer_id_nb_tx_30,
-       customer_id_avg_amount_30, terminal_id_nb_tx_30, terminal_id_risk_30
-FROM features WHERE t BETWEEN {TEST_FROM} AND {TEST_TO}"""
+FEATURES_FOR_DATE_RANGE = BUILD_FEATURE_TABLE + f"\nWHERE t BETWEEN {TEST_FROM} AND {TEST_TO}"
 
 ASSEMBLE_FEATURE_VECTORS = f"""WITH {WINDOWED_ROWS}
 SELECT transaction_id,

@@ -7,6 +7,9 @@
 ``train_job``      feature table -> fitted model version, train and test
                    metrics appended to a metrics table
 ``validate_job``   feature table + registry -> latest vs staging metrics
+``refresh_job``    new clean rows -> stored feature table by date, brought up
+                   to date
+``score_new_job``  new clean rows + stored history -> stored predictions
 ``publish_job``    feature table -> sample of keyed scoring messages
 ``stream_job``     message topic -> prediction topic and dead letters
 =================  =====================================================
@@ -22,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txguard import schemas as S
+from txguard.functions import time as tf
 from txguard.functions.scoring import LinearModel
-from txguard.operators import cleaning, features, messages, metrics, models, selection
+from txguard.operators import cleaning, features, messages, metrics, models, selection, upkeep
 from txguard.session import materialize, use_utc
 from txguard.sources import csv as csv_source
-from txguard.sources.tables import append_parquet, write_parquet
+from txguard.sources.tables import DATE, append_parquet, path_exists, write_by_date, write_parquet
 from txguard.sources.topics import Topic, publish, read_topic_stream
 from txguard.streaming import scoring as stream_scoring
 
@@ -64,6 +68,46 @@ def feature_job(spark: SparkSession, clean_path: str, output_path: str) -> str:
     return output_path
 
 
+def refresh_job(spark: SparkSession, landed: DataFrame, features_path: str) -> DataFrame:
+    """Bring the feature table by date at ``features_path`` up to date with
+    clean ``landed`` transactions; return the rows added or changed.
+
+    Ids that the table has already are passed over, so the same files again
+    change nothing. Only dates with an added or changed row are written.
+    """
+    use_utc(spark)
+    table = spark.read.parquet(features_path)
+    new = materialize(upkeep.new_rows(landed, table), "new_rows")
+    reach = upkeep.reach_days()
+    dates = upkeep.around(upkeep.dates_of(new), after=reach)
+    history = table.where(F.col(DATE).isin(upkeep.around(dates, before=reach)))
+    refreshed = materialize(upkeep.refreshed_features(history, new, dates), "refreshed")
+    changes = refreshed.where("change IS NOT NULL")
+    touched = tf.utc_date(tf.epoch_second("ts")).isin(upkeep.dates_of(changes, "ts"))
+    if dates:
+        write_by_date(refreshed.where(touched).drop("change"), features_path)
+    return changes
+
+
+def score_new_job(spark: SparkSession, landed: DataFrame, history: DataFrame, model: LinearModel, predictions_path: str) -> DataFrame:
+    """Score clean ``landed`` transactions that aren't in the clean ``history``
+    and store the predictions by date; return those of the landed rows.
+
+    A prediction that is stored already is not stored again, so the job can be
+    rerun on the same files.
+    """
+    use_utc(spark)
+    new = materialize(upkeep.new_rows(landed, history), "new_rows")
+    dates = upkeep.around(upkeep.dates_of(new), before=upkeep.reach_days())
+    reached = history.where(tf.utc_date(tf.epoch_second("tx_datetime")).isin(dates))
+    scored = models.score(upkeep.features_of_new(reached, new), model)
+    ids = ("transaction_id", "ts", "customer_id", "terminal_id", "tx_amount")
+    scored = materialize(scored.select(*ids, F.lit(model.version).alias("version"), "p_fraud", "prediction"), "predictions")
+    stored = spark.read.schema(scored.schema).parquet(predictions_path) if path_exists(spark, predictions_path) else scored.limit(0)
+    write_by_date(upkeep.new_rows(scored, stored), predictions_path, append=True)
+    return scored
+
+
 def train_job(
     spark: SparkSession,
     feats: DataFrame,

@@ -111,6 +111,18 @@ SELECT CAST(count(*) AS BIGINT) AS scored,
        CAST(count(*) FILTER (WHERE prediction = 1.0) AS BIGINT) AS predicted_fraud
 FROM predicted"""
 
+PREDICTION_TABLE_STREAM = f"""WITH {decoded('score_messages', 'msg_value', 'record_id')},
+{_margin(2)},
+received AS (
+    SELECT p.*, m.msg_timestamp,
+           row_number() OVER (PARTITION BY p.transaction_id ORDER BY m.msg_timestamp DESC, record_id DESC) AS age,
+           count(*) OVER (PARTITION BY p.transaction_id) AS deliveries
+    FROM predicted p JOIN score_messages m USING (record_id)
+)
+SELECT transaction_id, ts, tx_fraud, p_fraud, prediction, msg_timestamp AS last_received,
+       CAST(deliveries AS BIGINT) AS deliveries
+FROM received WHERE age = 1"""
+
 MESSAGE_LATENESS_BY_HOUR = f"""WITH {decoded('score_messages', 'msg_value', 'record_id')},
 timed AS (
     SELECT d.ts, m.msg_timestamp,
