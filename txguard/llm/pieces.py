@@ -26,10 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txguard.llm.near_duplicates import _parts
 from txguard.session import materialize
 
 _WORD = re.compile(r" +[^ \n]*|\n[^ \n]*|^[^ \n]+")
-_MOST_WORDS = 400_000  # words that a task remembers
+_MOST_WORDS, _LONGEST_WORD = 60_000, 64  # what a task remembers, and as many words from before
+_BLOCK_CHARS = 1_000_000  # of texts that are encoded together
 
 
 class Encoder:
@@ -44,23 +46,30 @@ class Encoder:
             raise ValueError("the vocabulary has pieces that go on after a word's end")
         self.longest = max(map(len, pieces))
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
-    def remember(self, words: set[str]) -> None:
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word. Words met lately are remembered, long ones not."""
         if len(self.known) > _MOST_WORDS:
-            self.known.clear()
-        new = list(words.difference(self.known))
+            self.known, self.before = {}, self.known
+        found = {w: self.known.get(w) or self.before.get(w) for w in words}
+        new = [w for w, ids in found.items() if ids is None]
         # The model puts a space before each text; the line end keeps it apart.
         for word, ids in zip(new, self.model.encode(["\n" + w for w in new], num_threads=1)):
-            self.known[word] = array("i", ids[2:]).tobytes()
+            found[word] = array("i", ids[2:]).tobytes()
+        self.known.update((w, ids) for w, ids in found.items() if len(w) <= _LONGEST_WORD)
+        return found
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers, without a space put before."""
-        split = [_WORD.findall(t) for t in texts]
-        found = []
-        for start in range(0, len(split), 256):
-            some = split[start : start + 256]
-            self.remember(set().union(*some))
-            found += [b"".join(map(self.known.__getitem__, words)) for words in some]
+        found, start, chars = [], 0, 0
+        for end, text in enumerate(texts, start=1):
+            chars += len(text)
+            if chars > _BLOCK_CHARS or end == len(texts):
+                split = [_WORD.findall(t) for t in texts[start:end]]
+                known = self.encode_words(set().union(*split))
+                found += [b"".join(map(known.__getitem__, words)) for words in split]
+                start, chars = end, 0
         return found
 
     def encode(self, text: str) -> bytes:
@@ -124,11 +133,20 @@ def _lists(ids: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
 
+def _id_lists(column: pa.ListArray) -> list[list[int]]:
+    """The lists of ``column``, an empty one for null."""
+    if column.null_count:
+        return [ids or [] for ids in column.to_pylist()]
+    offsets = column.offsets.to_numpy()
+    ids = column.values.slice(offsets[0], offsets[-1] - offsets[0]).to_numpy().tolist()
+    edges = (offsets - offsets[0]).tolist()
+    return [ids[a:b] for a, b in zip(edges, edges[1:])]
+
+
 def _whole(model: bytes, names: list[str]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
+            for part in _parts(batch, 4 * _BLOCK_CHARS):
                 texts = [" " + t if t else "" for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, _lists(_encoder(model).encode_all(texts))], names)
 
@@ -199,7 +217,7 @@ def encode_giant(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     return traced.groupBy("key").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("token_ids"))
 
 
-def encode(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, chunk_chars: int = 65_536) -> DataFrame:
     """``docs`` with ``token_ids``, what the SentencePiece model gives for the
     whole ``text``.
 
@@ -234,8 +252,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = [i or [] for i in part.column("token_ids").to_pylist()]
-                back = _encoder(model).model.decode(ids, num_threads=1)
+                back = _encoder(model).model.decode(_id_lists(part.column("token_ids")), num_threads=1)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(back, pa.string())], schema.names)
 
     return encoded.mapInArrow(texts, schema)
