@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from txguard.functions.json import decode_scoring_json, encode_json, is_json_object
+from txguard.functions.json import encode_json, is_json_object, judge_scoring_json
+from txguard.plans import messages
 from txguard.operators.windows import trailing_totals
 from txguard.plans import streams
 from txguard.sources.csv import parse_csv_lines, read_csv_files
@@ -63,16 +64,16 @@ def test_json_objects(spark, text, whole):
     ],
 )
 def test_json_times(spark, ts, expected):
-    row = spark.createDataFrame([(f'{{"ts": {ts}}}',)], "v string").select(decode_scoring_json("v").ts.cast("string")).first()
+    row = spark.createDataFrame([(f'{{"ts": {ts}}}',)], "v string").select(judge_scoring_json("v").ts.cast("string")).first()
     assert row[0] == expected
 
 
 def test_infinite_amount_survives_json(spark):
     frame = spark.createDataFrame([(float("inf"),), (2.5,)], "tx_amount double").withColumn("v", encode_json(["tx_amount"]))
     assert [r["v"] for r in frame.collect()] == ['{"tx_amount":1e999}', '{"tx_amount":2.5}']
-    assert [r[0] for r in frame.select(decode_scoring_json("v").tx_amount).collect()] == [float("inf"), 2.5]
+    assert [r[0] for r in frame.select(judge_scoring_json("v").tx_amount).collect()] == [float("inf"), 2.5]
     words = spark.createDataFrame([('{"tx_amount": "Infinity"}',), ('{"tx_amount": "NaN"}',)], "v string")
-    assert [r[0] for r in words.select(decode_scoring_json("v").tx_amount).collect()] == [None, None]
+    assert [r[0] for r in words.select(judge_scoring_json("v").tx_amount).collect()] == [None, None]
 
 
 def test_csv_amounts(spark, tmp_path):
@@ -92,3 +93,41 @@ def test_streams_read_folders_of_part_files(spark, tmp_path):
     for job in (streams.stream_validate_messages, streams.score_message_stream, streams.stream_predicted_fraud_count):
         one, many = (job(spark, str(folder)).agg(F.count("*"), F.sum(F.xxhash64("*") % 1000)).first() for folder in (source, tmp_path))
         assert one == many and one[0]
+
+
+@pytest.mark.parametrize(
+    ("field", "json", "strict", "loose"),
+    [
+        ("transaction_id", "7", 7, 7),
+        ("transaction_id", "4.0", None, 4),
+        ("transaction_id", "4.5", None, None),
+        ("transaction_id", "4.0000000000001", None, None),
+        ("transaction_id", '"7"', None, 7),
+        ("transaction_id", '"-12"', None, -12),
+        ("transaction_id", '"4.0"', None, None),
+        ("transaction_id", '" 7"', None, None),
+        ("transaction_id", '"9223372036854775807"', None, 2**63 - 1),
+        ("transaction_id", '"9223372036854775808"', None, None),
+        ("is_night", "3000000000.0", None, None),
+        ("is_night", "true", None, None),
+        ("tx_amount", '"12.5"', None, 12.5),
+        ("tx_amount", '"1e3"', None, None),
+        ("tx_amount", '"12,5"', None, None),
+        ("tx_amount", "3", 3.0, 3.0),
+        ("tx_amount", "null", None, None),
+    ],
+)
+def test_loose_number_types(spark, field, json, strict, loose):
+    frame = spark.createDataFrame([(f'{{"{field}": {json}}}',)], "v string")
+    both = [judge_scoring_json("v")[field].alias("strict"), judge_scoring_json("v", loose=True)[field].alias("loose")]
+    assert tuple(frame.select(*both).first()) == (strict, loose)
+
+
+def test_recovered_messages_are_former_rejects(spark):
+    folder = data_dir("odd")
+    rejects = {r["record_id"] for r in messages.validate_score_messages(spark, folder).where("NOT valid").collect()}
+    rows = messages.recover_rejected_messages(spark, folder).collect()
+    assert sorted(r["record_id"] for r in rows) == sorted(rejects)
+    for r in rows:
+        assert r["recovered"] == (r["reasons"] == []) == (r["p_fraud"] is not None) == (r["transaction_id"] is not None)
+    assert 0 < sum(r["recovered"] for r in rows) < len(rows)

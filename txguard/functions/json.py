@@ -58,28 +58,53 @@ def _strict_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), zoned.try_cast("timestamp"))
 
 
-def decode_scoring_json(value) -> Column:
-    """The 18 scoring fields of a JSON value as a struct; all null if malformed."""
-    parsed = F.from_json(_col(value), _TEXT_TIMES, _STRICT)
-    fields = [
-        (_strict_time(parsed[f.name]) if isinstance(f.dataType, T.TimestampType) else parsed[f.name]).alias(f.name)
-        for f in SCORING_SCHEMA
-    ]
-    return F.when(is_json_object(value), F.struct(*fields)).otherwise(F.lit(None).cast(SCORING_SCHEMA))
-
-
-def missing_field_reasons(record, fields: list[str] = SCORING_FIELDS) -> Column:
-    """Names of the fields of a decoded record that are null, in wire order."""
-    rec = _col(record)
-    return F.array_compact(F.array(*[F.when(rec[f].isNull(), F.lit(f)) for f in fields]))
-
-
-def reject_reasons(value, record, fields: list[str] = SCORING_FIELDS) -> Column:
-    """``['malformed']`` for a value that is not a JSON object, else the names
-    of absent, null or mistyped fields; empty for a valid record."""
-    return F.when(~is_json_object(value), F.array(F.lit("malformed"))).otherwise(
-        missing_field_reasons(record, fields)
-    )
+def _all_fields(kind: str) -> T.StructType:
+    """The scoring fields, each read as ``kind``."""
+    fields = T.StructType()
+    for name in SCORING_FIELDS:
+        fields = fields.add(name, kind)
+    return fields
+
+
+def _loose_number(found: Column, field: T.StructField) -> Column:
+    strict, number, text = (found[reading][field.name] for reading in ("record", "numbers", "texts"))
+    if isinstance(field.dataType, T.DoubleType):
+        return F.coalesce(strict, F.when(number.isNull() & text.rlike(r"^-?[0-9]+([.][0-9]+)?$"), text.try_cast("double")))
+    whole = F.when(number.isNotNull() & (number == F.floor(number)), text.try_cast("decimal(38,0)"))
+    whole = F.coalesce(whole, F.when(number.isNull() & text.rlike("^-?[0-9]+$"), text.try_cast("decimal(38,0)")))
+    return F.coalesce(strict, whole.try_cast(field.dataType))
+
+
+def judge_scoring_json(value, required: tuple[str, ...] = tuple(SCORING_FIELDS), loose: bool = False) -> Column:
+    """The 18 scoring fields of a JSON value and ``reasons``, as one struct.
+
+    ``reasons`` is ``['malformed']`` for a value that is not a JSON object, with
+    all fields null, else the names of ``required`` fields that are absent, null
+    or mistyped, in wire order; it is empty for a valid record.
+
+    With ``loose``, an integer field also takes a JSON number with a whole value
+    and text that is a decimal integer, a double field also text that is a plain
+    decimal number.
+
+    Fields are taken within a lambda over a one-item array, so that the value
+    is parsed once, however many of them a query uses.
+    """
+    readings = {"record": _TEXT_TIMES} | ({"numbers": _all_fields("double"), "texts": _all_fields("string")} if loose else {})
+    parsed = F.struct(is_json_object(value).alias("whole"), *[F.from_json(_col(value), t, _STRICT).alias(n) for n, t in readings.items()])
+
+    def typed(found: Column) -> Column:
+        fields = {f.name: found["record"][f.name] for f in SCORING_SCHEMA}
+        fields["ts"] = _strict_time(fields["ts"])
+        if loose:
+            fields |= {f.name: _loose_number(found, f) for f in SCORING_SCHEMA if f.name != "ts"}
+        return F.struct(found["whole"].alias("whole"), *[F.when(found["whole"], c).alias(n) for n, c in fields.items()])
+
+    def judged(record: Column) -> Column:
+        missing = F.array_compact(F.array(*[F.when(record[f].isNull(), F.lit(f)) for f in required]))
+        reasons = F.when(record["whole"], missing).otherwise(F.array(F.lit("malformed")))
+        return F.struct(*[record[f].alias(f) for f in SCORING_FIELDS], reasons.alias("reasons"))
+
+    return F.transform(F.transform(F.array(parsed), typed), judged)[0]
 
 
 def probability_vector(p_fraud) -> Column:

@@ -32,7 +32,7 @@ def format_request_bodies(records: DataFrame) -> DataFrame:
 
 def decode_records(df: DataFrame, value: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` followed by the 18 decoded scoring fields."""
-    return df.select(*keep, J.decode_scoring_json(value).alias("_r")).select(
+    return df.select(*keep, J.judge_scoring_json(value).alias("_r")).select(
         *keep, *[F.col(f"_r.{f}").alias(f) for f in SCORING_FIELDS]
     )
 
@@ -42,18 +42,19 @@ def validate_records(
     value: str,
     keep: tuple[str, ...] = (),
     required: tuple[str, ...] = tuple(SCORING_FIELDS),
+    loose: bool = False,
 ) -> DataFrame:
     """Decode and judge each value: ``keep`` columns, the 18 fields, ``valid``
     and ``reasons`` (``[]`` when valid, ``['malformed']`` for a value that is
     not a JSON object, else the missing or mistyped ``required`` fields in
-    wire order)."""
-    decoded = df.select(*keep, F.col(value).alias("_value"), J.decode_scoring_json(value).alias("_r"))
-    reasons = J.reject_reasons(F.col("_value"), F.col("_r"), list(required))
-    return decoded.select(
+    wire order). ``loose`` also takes the number types that a scoring service
+    does, see :func:`txguard.functions.json.judge_scoring_json`."""
+    judged = df.select(*keep, J.judge_scoring_json(value, required, loose).alias("_r"))
+    return judged.select(
         *keep,
         *[F.col(f"_r.{f}").alias(f) for f in SCORING_FIELDS],
-        (F.size(reasons) == 0).alias("valid"),
-        reasons.alias("reasons"),
+        (F.size("_r.reasons") == 0).alias("valid"),
+        F.col("_r.reasons").alias("reasons"),
     )
 
 

@@ -122,7 +122,7 @@ def train_job(
     Returns the registered model, the per-split summary and the metric rows.
     """
     labelled = selection.split_train_test(feats)
-    train = materialize(labelled.where(F.col("split") == "train"))
+    train = materialize(labelled.where(F.col("split") == "train").select(*S.MODEL_FEATURES, "tx_fraud"), "train")
     fitted = models.fit_classifier(train)
     registered = models.save_model(spark, fitted, model_root, S.MODEL_NAME, known_versions)
     scored = models.score(labelled, registered)

@@ -13,7 +13,7 @@ from txguard import schemas as S
 from txguard.operators import features, messages, selection
 from txguard.plans import jobs
 from txguard.plans.common import feature_table, registered_model, stored_clean_table
-from txguard.session import fresh_path, use_utc
+from txguard.session import fresh_path, materialize, use_utc
 from txguard.sources.tables import read_table
 from txguard.sources.topics import Topic, publish, read_topic
 from txguard.streaming.scoring import score_messages
@@ -59,6 +59,26 @@ def validate_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("record_id", "valid", "reasons")
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages read again with looser number types: predictions of
+    version 2 for those that become valid, the reasons for the rest.
+
+    Predictions go to the prediction topic, the others with their reasons to the
+    topic of rejects (folder topics below the shared folder).
+    """
+    model = registered_model(spark, data_dir, S.STAGING_VERSION)
+    judged = messages.validate_records(_score_messages_table(spark, data_dir), "msg_value", keep=("record_id", "msg_value"))
+    _, rejects = messages.split_valid(judged)
+    read_again = score_messages(rejects.select("record_id", "msg_value"), model, "msg_value", loose=True)
+    scored = materialize(read_again, "read_again")
+    folder = fresh_path(spark, "topics")
+    publish(scored.where("valid").select("key", "value"), Topic("tx-predictions", format="parquet", path=folder))
+    kept = scored.where("NOT valid").select("key", F.to_json(F.struct("reasons", "message")).alias("value"))
+    publish(kept, Topic("tx-predictions-rejected", format="parquet", path=folder))
+    recovered = F.when(F.col("valid"), F.col("transaction_id")).alias("transaction_id")
+    return scored.select("record_id", F.col("valid").alias("recovered"), "reasons", recovered, "p_fraud", "prediction")
+
+
 def rejected_message_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected scoring messages per reason."""
     judged = messages.validate_records(_score_messages_table(spark, data_dir), "msg_value", keep=("record_id",))
