@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from txguard import schemas as S
 from txguard.functions.scoring import LinearModel
-from txguard.operators import metrics, models, selection
+from txguard.operators import drift, metrics, models, selection
+from txguard.operators.messages import validate_records
 from txguard.plans import jobs
 from txguard.plans.common import all_registered_models, feature_table, model_versions, range_features, registered_model
 from txguard.session import materialize, work_path
+from txguard.sources.tables import read_table
 
 
 def _scored(
@@ -110,6 +112,15 @@ def alert_threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.alert_thresholds(models.score(range_features(spark, data_dir, *S.TEST_RANGE), latest))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model input in the training range against the valid scoring messages,
+    redeliveries counted once."""
+    train = range_features(spark, data_dir, *S.TRAIN_RANGE)
+    judged = validate_records(read_table(spark, data_dir, "score_messages"), "msg_value")
+    live = judged.where("valid").select(*S.SCORING_FIELDS).distinct()
+    return drift.drift_report(train, live, S.MODEL_FEATURES)
+
+
 def validate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest (3) and staging (2) versions scored on the validation week; metrics recorded."""
     report, _ = jobs.validate_job(
