@@ -17,6 +17,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -220,7 +221,8 @@ METRIC_SCHEMA = "experiment string, run_name string, metric string, value double
 
 
 def default_run_name(experiment: str) -> str:
-    return f"{experiment} {_dt.datetime.now(_dt.timezone.utc).isoformat(timespec='seconds')}"
+    """The experiment, the time and a random part, so that no two runs share a name."""
+    return f"{experiment} {_dt.datetime.now(_dt.timezone.utc).isoformat(timespec='seconds')} {uuid.uuid4().hex[:8]}"
 
 
 def metric_table(spark: SparkSession, experiment: str, values: dict[str, float | None], run_name: str | None = None) -> DataFrame:

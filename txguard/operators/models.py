@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txguard.functions.scoring import LinearModel
+from txguard.functions.time import parse_utc
 from txguard.schemas import MODEL_FEATURES, MODEL_NAME
 
 REGISTRY_SCHEMA = T.StructType(
@@ -108,8 +109,13 @@ def fit_classifier(
     tol: float = 1e-6,
     threshold: float = 0.5,
     partitions: int | None = None,
+    penalty: float = 0.0,
 ) -> FittedModel:
-    """Fit a logistic regression with an intercept and no regularization.
+    """Fit a logistic regression with an intercept.
+
+    It minimizes the mean log-loss plus ``penalty`` / 2 times the sum of squares
+    of the coefficients, each times its feature's standard deviation; the
+    intercept is free.
 
     Coefficients come back on the raw feature scale. Pass a stored or
     checkpointed ``train`` table: the optimizer scans it once per iteration.
@@ -125,7 +131,7 @@ def fit_classifier(
         featuresCol="features",
         labelCol="label",
         maxIter=max_iter,
-        regParam=0.0,
+        regParam=penalty,
         elasticNetParam=0.0,
         tol=tol,
         threshold=threshold,
@@ -145,6 +151,29 @@ def fit_classifier(
     return FittedModel(pipeline, weights)
 
 
+def log_loss(model: LinearModel, label: str = "tx_fraud") -> Column:
+    """Minus the logarithm of the probability that ``model`` gives to the label."""
+    wrong = model.margin() * (1 - 2 * F.col(label))
+    return F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong)))
+
+
+def later_losses(rows: DataFrame, penalty: float, weeks: list[str]) -> DataFrame:
+    """Rows, frauds and summed log-loss of the seven days from each of ``weeks``,
+    predicted by a fit with ``penalty`` to all ``rows`` before that time.
+
+    A week with nothing before it can't be predicted and has no row.
+    """
+    losses = []
+    for start in map(parse_utc, weeks):
+        earlier = rows.where(F.col("ts") < start)
+        if earlier.isEmpty():
+            continue
+        weights = fit_classifier(earlier, penalty=penalty).weights
+        week = rows.where((F.col("ts") >= start) & (F.col("ts") < start + F.expr("INTERVAL 7 DAYS")))
+        losses.append(week.agg(F.count("*").alias("rows"), F.count_if(F.col("tx_fraud") == 1).alias("frauds"), F.sum(log_loss(weights)).alias("loss")))
+    return reduce(DataFrame.union, losses, rows.sparkSession.createDataFrame([], "rows long, frauds long, loss double"))
+
+
 def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
     """One row per term: the intercept, then each feature in model order."""
     rows = [("intercept", float(model.intercept))]

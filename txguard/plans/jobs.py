@@ -6,6 +6,8 @@
 ``feature_job``    clean table -> feature table
 ``train_job``      feature table -> fitted model version, train and test
                    metrics appended to a metrics table
+``tune_job``       feature table -> log-loss per penalty on later weeks; the
+                   best is refitted and registered
 ``validate_job``   feature table + registry -> latest vs staging metrics
 ``refresh_job``    new clean rows -> stored feature table by date, brought up
                    to date
@@ -158,6 +160,40 @@ def train_job(
     return registered, summary, rows
 
 
+def tune_job(
+    spark: SparkSession,
+    feats: DataFrame,
+    model_root: str,
+    metrics_path: str,
+    penalties: tuple[float, ...] = (0.0, 0.001, 0.01, 0.1),
+    weeks: tuple[str, ...] = ("2022-10-14", "2022-10-21", "2022-10-28"),
+    known_versions: DataFrame | None = None,
+) -> tuple[LinearModel | None, DataFrame]:
+    """Choose the fit's penalty by its log-loss on weeks after the fitted rows,
+    of the training range from its start.
+
+    The penalty of the least loss (the smallest of equal ones) is fitted again to
+    the whole range, saved and registered as a new version, and every loss is
+    recorded as a metric of one run. Rows with an infinite feature are left out.
+    Returns the version and one row per penalty; without any row to predict
+    losses are null and no version is made.
+    """
+    finite = F.forall(F.array(*[F.col(f).cast("double") for f in S.MODEL_FEATURES]), lambda x: F.abs(x) < float("inf"))
+    rows = selection.filter_time_range(feats, *S.TRAIN_RANGE).where(finite)
+    rows = materialize(rows.select("ts", "tx_fraud", *S.MODEL_FEATURES), "tuning")
+    found = []
+    for penalty in sorted(penalties):
+        total = models.later_losses(rows, penalty, list(weeks)).agg(F.sum("rows"), F.sum("frauds"), F.sum("loss")).first()
+        found.append((float(penalty), total[0] or 0, total[1] or 0, total[2] / total[0] if total[0] else None))
+    best = min((f for f in found if f[3] is not None), key=lambda f: (f[3], f[0]), default=None)
+    registered = None
+    if best:
+        registered = models.save_model(spark, models.fit_classifier(rows, penalty=best[0]), model_root, S.MODEL_NAME, known_versions)
+    append_parquet(metrics.metric_table(spark, "Fraud_Tune", {f"LogLoss-{f[0]}": f[3] for f in found}), metrics_path)
+    report = [(*f, f is best) for f in found]
+    return registered, spark.createDataFrame(report, "penalty double, eval_rows long, eval_frauds long, log_loss double, chosen boolean")
+
+
 def validate_job(
     spark: SparkSession,
     feats: DataFrame,

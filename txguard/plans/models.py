@@ -166,6 +166,16 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def tune_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-loss on later weeks for each penalty of the fit; the best one is
+    refitted on the training range and registered."""
+    train = range_features(spark, data_dir, *S.TRAIN_RANGE)
+    _, report = jobs.tune_job(
+        spark, train, work_path(spark, "models"), work_path(spark, "metrics"), known_versions=model_versions(spark, data_dir)
+    )
+    return report
+
+
 def record_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and recall of a new fit on the training and test ranges, as rows of a new run."""
     _, _, rows = _train(spark, data_dir)
