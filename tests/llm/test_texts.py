@@ -245,3 +245,23 @@ def test_token_totals_follow_changes(spark, tmp_path):
         token_totals.commit_batch(deltas, store, batch_id)
     found = {(r["source"], r["lang"]): (r["documents"], r["tokens"]) for r in token_totals.totals(spark, store).collect()}
     assert found == {("a", "en"): (1, 0), (None, "en"): (2, 2 * len(tokenizer.encode(two[0]).ids))}
+
+
+@pytest.mark.parametrize("length", [1, 5, 24, 25, 100])
+def test_a_word_sums_all_its_segmentations(length):
+    rng = np.random.default_rng(length)
+    vocabulary = sorted({"".join(rng.choice(list("abc"), n)) for n in (1, 2, 3, 4) for _ in range(6)})
+    codes = language._codes(vocabulary)
+    hashes = np.zeros(len(vocabulary), dtype=np.uint64)
+    for n in range(codes.shape[1]):
+        hashes = np.where(codes[:, n] > 0, language._extend(hashes, codes[:, n]), hashes)
+    order = np.argsort(hashes)
+    chances = rng.random((len(vocabulary), 2))
+    model = language.LanguageModel(language.Pieces(hashes[order], 4), ["x", "y"], chances[order])
+    words = ["".join(rng.choice(list("abcd"), length)) for _ in range(3)] + ["a" * max(1, length - 3)]
+    for word, score in zip(words, language._word_scores(model, words)):
+        sums = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            pieces = [(start, vocabulary.index(word[start:end])) for start in range(end) if word[start:end] in vocabulary]
+            sums.append(sums[-1] * language._UNKNOWN + sum((sums[s] * chances[p] for s, p in pieces), np.zeros(2)))
+        assert score == pytest.approx(np.log(sums[-1]))

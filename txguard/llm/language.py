@@ -10,6 +10,7 @@ texts by expectation maximisation over the same sums.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _START = "▁"  # the vocabulary's mark of a word's start
-_WORD_CHARS = 24  # words are scored in parts of at most this many characters
+_WORD_CHARS = 24  # longer words are learned from in parts, and scored whole in another way
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN = 1e-7  # probability of a character that no piece covers
 
@@ -97,15 +98,16 @@ def _forward(lattice: dict, probabilities: np.ndarray, codes: np.ndarray) -> np.
     return sums
 
 
-def _word_parts(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """The text of each word part, the distinct parts, and which one it is."""
+def _word_parts(texts: pa.Array, most_chars: int) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """The text of each word part of at most ``most_chars`` characters, the
+    distinct parts, and which one it is."""
     lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     words = lists.flatten().dictionary_encode()
     row = pc.list_parent_indices(lists).to_numpy()
     parts, of = [], []
     for n, word in enumerate(words.dictionary.to_pylist()):
         marked = _START + word if word else ""
-        cut = [marked[i : i + _WORD_CHARS] for i in range(0, len(marked), _WORD_CHARS)]
+        cut = [marked[i : i + most_chars] for i in range(0, len(marked), most_chars)]
         parts += cut
         of += [n] * len(cut)
     counts = np.bincount(np.array(of, dtype=np.int64), minlength=len(words.dictionary))
@@ -116,11 +118,45 @@ def _word_parts(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     return np.repeat(row, each), parts, np.repeat(first[index], each) + place
 
 
+def _long_scores(model: LanguageModel, words: list[str]) -> np.ndarray:
+    """Log probability of each of some words of any length, the longest first.
+
+    The forward sums of the last few characters are all that the next one needs.
+    They are scaled to keep them from vanishing.
+    """
+    longest = model.pieces.longest
+    lengths, codes = np.array([len(w) for w in words]), _codes(words)
+    scores = np.zeros((len(words), len(model.languages)))
+    sums = np.zeros((len(words), longest, len(model.languages)))  # before the last character, the one before it, ...
+    sums[:, 0] = 1.0
+    hashes = np.zeros((len(words), longest), dtype=np.uint64)  # of the text from there on
+    for end in range(codes.shape[1]):
+        going = int(np.searchsorted(-lengths, -end))
+        sums, hashes = sums[:going], hashes[:going]
+        hashes[:, 1:], hashes[:, 0] = hashes[:, :-1].copy(), 0
+        hashes = _extend(hashes, codes[:going, end, None])
+        place = np.searchsorted(model.pieces.hashes, hashes)
+        place[place == len(model.pieces.hashes)] = 0
+        known = (model.pieces.hashes[place] == hashes) & (np.arange(longest) <= end)
+        row, back = np.nonzero(known)
+        total = sums[:, 0] * _UNKNOWN
+        np.add.at(total, row, sums[row, back] * model.probabilities[place[row, back]])
+        scores[:going] += np.log(total)
+        sums[:, 1:], sums[:, 0] = sums[:, :-1].copy(), total
+        sums /= total[:, None]
+    return scores
+
+
 def _word_scores(model: LanguageModel, parts: list[str]) -> np.ndarray:
-    """Log probability of each part in each language."""
+    """Log probability of each word in each language."""
     scores = np.zeros((len(parts), len(model.languages)))
     lengths = np.array([len(p) for p in parts], dtype=np.int64)
-    for length in np.unique(lengths).tolist():  # equal lengths fill a matrix
+    long = np.flatnonzero(lengths > _WORD_CHARS)
+    long = long[np.argsort(-lengths[long], kind="stable")]
+    while len(long):  # blocks of about as many characters
+        some, long = np.split(long, [max(1, 2_000_000 // int(lengths[long[0]]) // 16)])
+        scores[some] = _long_scores(model, [parts[i] for i in some])
+    for length in np.unique(lengths[lengths <= _WORD_CHARS]).tolist():  # equal lengths fill a matrix
         rows = np.flatnonzero(lengths == length)
         for at in range(0, len(rows), 50_000):
             some = rows[at : at + 50_000]
@@ -145,7 +181,7 @@ def _expected(model: LanguageModel):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _slices(whole)):
-            row, parts, which = _word_parts(batch.column("text"))
+            row, parts, which = _word_parts(batch.column("text"), _WORD_CHARS)
             label = pd.Categorical(batch.column("lang").to_pylist(), categories=model.languages).codes
             seen = np.zeros((len(parts), len(model.languages)))
             np.add.at(seen, (which, label[row]), 1.0)
@@ -205,7 +241,7 @@ def fit(labelled: DataFrame, pieces: Pieces, rows_per_language: int = 2000, roun
 def _predictor(model: LanguageModel, names: list[str]):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _slices(whole)):
-            row, parts, which = _word_parts(batch.column("text"))
+            row, parts, which = _word_parts(batch.column("text"), sys.maxsize)
             scores = _word_scores(model, parts)
             total = np.stack(
                 [np.bincount(row, scores[which, n], minlength=batch.num_rows) for n in range(len(model.languages))], axis=1
