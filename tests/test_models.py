@@ -16,7 +16,7 @@ from tests.oracle import duckdb_rows
 from txguard import schemas as S
 from txguard.functions.scoring import LinearModel
 from txguard.operators import metrics, selection
-from txguard.plans import cleaning_sql
+from txguard.plans import cleaning_sql, jobs
 from txguard.plans import models as model_plans
 from txguard.plans.common import feature_table
 from txguard.session import work_path
@@ -160,3 +160,10 @@ def test_sample_rows(spark):
     assert a == b and len(set(a)) == 10 and a != c
     assert selection.sample_rows(df.limit(3), 10).count() == 3
     assert selection.sample_rows(df.where(F.lit(False)), 10).count() == 0
+
+
+def test_training_reports_a_split_without_rows(spark, sf001, tmp_path):
+    early = selection.filter_time_range(feature_table(spark, sf001), *S.TRAIN_RANGE)
+    _, summary, _ = jobs.train_job(spark, early, str(tmp_path / "models"), str(tmp_path / "metrics"))
+    rows = {r["split"]: tuple(r)[1:] for r in summary.collect()}
+    assert rows["train"][0] > 0 and rows["test"] == (0, 0, 0, 0, 0, 0, None, None)

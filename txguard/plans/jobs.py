@@ -148,8 +148,9 @@ def train_job(
         )
         .collect()
     )
-    summary = spark.createDataFrame(summary_rows, SPLIT_SUMMARY_SCHEMA)
     by_split = {r["split"]: r for r in summary_rows}
+    nothing = (0, 0, 0, 0, 0, 0, None, None)  # of a split without rows
+    summary = spark.createDataFrame([by_split.get(s, (s, *nothing)) for s in ("train", "test")], SPLIT_SUMMARY_SCHEMA)
     values = {}
     for split in ("train", "test"):
         row = by_split.get(split)

@@ -13,8 +13,8 @@ from txguard import schemas as S
 from txguard.operators import features, messages, selection
 from txguard.plans import jobs
 from txguard.plans.common import feature_table, registered_model, stored_clean_table
-from txguard.session import fresh_path, materialize, use_utc
-from txguard.sources.tables import read_table
+from txguard.session import fresh_path, materialize, output_path, use_utc
+from txguard.sources.tables import read_table, write_parquet
 from txguard.sources.topics import Topic, publish, read_topic
 from txguard.streaming.scoring import score_messages
 
@@ -54,9 +54,19 @@ def decode_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each scoring message is valid, and the reasons when it is not."""
-    judged = messages.validate_records(_score_messages_table(spark, data_dir), "msg_value", keep=("record_id",))
-    return judged.select("record_id", "valid", "reasons")
+    """Whether each scoring message is valid, and the reasons when it is not.
+
+    Valid records and rejects are written to two tables, ``valid`` with the 18
+    fields and ``rejects`` with the reasons and the message.
+    """
+    judged = messages.validate_records(_score_messages_table(spark, data_dir), "msg_value", keep=("record_id", "msg_value"))
+    valid, rejects = messages.split_valid(judged)
+    out = output_path(spark, data_dir, "validate_score_messages")
+    write_parquet(valid.select("record_id", *S.SCORING_FIELDS), f"{out}/valid")
+    write_parquet(rejects.select("record_id", "reasons", "msg_value"), f"{out}/rejects")
+    none = F.array().cast("array<string>").alias("reasons")
+    valid = spark.read.parquet(f"{out}/valid").select("record_id", F.lit(True).alias("valid"), none)
+    return valid.union(spark.read.parquet(f"{out}/rejects").select("record_id", F.lit(False), "reasons"))
 
 
 def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,8 +212,9 @@ def retrain_and_compare_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save as the next version, reload that pinned version, and score the
-    test range both with the fitted weights and with the reloaded pipeline.
+    """Fit, save as the next version, reload the latest version, which that one
+    now is, and score the test range both with the fitted weights and with the
+    reloaded pipeline.
 
     One row per test transaction: both probabilities and predictions, which
     agree up to floating-point rounding.
@@ -221,11 +222,12 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, fitted = _fit(spark, data_dir)
     root = work_path(spark, "models")
     saved = models.save_model(spark, fitted, root, S.MODEL_NAME, known_versions=model_versions(spark, data_dir))
-    reloaded = models.load_pipeline(root, S.MODEL_NAME, saved.version)
+    latest = models.latest_version(spark, root)
+    reloaded = models.load_pipeline(root, S.MODEL_NAME, latest)
     test = selection.filter_time_range(feats, *S.TEST_RANGE)
     out = reloaded.transform(test.select("transaction_id", *S.MODEL_FEATURES))
     return out.select(
-        F.lit(saved.version).alias("version"),
+        F.lit(latest).alias("version"),
         "transaction_id",
         saved.probability().alias("p_fraud_saved"),
         vector_to_array("probability")[1].alias("p_fraud_loaded"),
