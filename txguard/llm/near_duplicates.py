@@ -14,17 +14,17 @@ occur. The steps:
 
 A bucket of thousands of copies is not expanded into pairs. Texts with too many
 shingles of their own to be near any other are left out, and every member meets
-one pivot first, the least edited one. Where a bucket still holds several classes afterwards, more
-and more members are pivots for the members of other classes, until each such
-bucket has been compared in full. Outlines of the texts, a parity bit for each
-of 512 bins of shingles, rule most pairs of distant texts out before. So no link between classes is lost, and
-links inside a class, which cannot change the result, are never looked for.
+one pivot first, the least edited one. Where a bucket still holds several
+classes afterwards, the members outside its largest class meet all members of
+other classes. Outlines of the texts, a parity bit for each of 512 bins of
+shingles, rule most pairs of distant texts out before. So no link between
+classes is lost, and links inside a class, which cannot change the result, are
+never looked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,7 @@ from txguard.session import drop_stage, materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, SLOTS_PER_BAND = 24, 5  # misses fewer than 1 in 10,000 pairs at 0.8
-_FIRST_PIVOTS, _MORE_PIVOTS = 16, 8
+_TASK_TESTS = 1 << 22  # pairs of outlines that one task compares for a bucket
 _PARITIES = tuple(f"parity_{n}" for n in range(8))  # 64 bits each
 _OUTLINE = ("size", "total", *_PARITIES)  # what bounds a text's similarity to others
 
@@ -237,32 +237,31 @@ def _may_link() -> Column:
 
 
 def _open_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """The rows of ``shared`` in buckets that hold several components, with ``root``."""
+    """The rows of ``shared`` in buckets that hold several components, with
+    ``root``, the ``largest`` component of the bucket, and in how many
+    ``slices`` its pairs are compared."""
     rooted = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("bucket")
-    return rooted.join(mixed, "bucket")
+    held = rooted.groupBy("bucket", "root").agg(F.count("*").alias("held"))
+    mixed = held.groupBy("bucket").agg(F.max(F.struct("held", "root")).alias("top"), F.sum("held").alias("all")).filter("all > top.held")
+    slices = F.ceil(F.col("all") * (F.col("all") - F.col("top.held")) / _TASK_TESTS).cast("int")
+    return rooted.join(mixed.select("bucket", F.col("top.root").alias("largest"), slices.alias("slices")), "bucket")
 
 
-def _more_pairs(open_: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of different components within a bucket that may be near, and the
-    members that have not met all others of their bucket yet.
+def _pairs_between(open_: DataFrame) -> DataFrame:
+    """Pairs of different components within a bucket that may be near.
 
-    About ``pivots`` members of a bucket, less those that left it before, meet
-    all that are drawn after them, and leave it. Texts that share several
-    buckets meet in that of the first band only; it stays open until they have.
+    Members outside the largest component meet all others, so the work grows
+    with their number times the bucket's. Texts that share several buckets meet
+    in that of the first band only. Slices deal a large bucket to many tasks.
     """
-    # A member's chance to be a pivot depends on its text alone, so that the
-    # buckets of one group of copies have the same pivots.
-    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = open_.withColumn("draw", draw)
-    turn = F.col("draw") * F.col("members") < pivots
-    carried = [F.col(c).alias(f"pivot_{c}") for c in ("root", "buckets", *_OUTLINE)]
-    chosen = drawn.filter(turn).select("bucket", F.struct("draw", "key").alias("pivot_draw"), F.col("key").alias("pivot"), *carried)
-    apart = (F.col("root") != F.col("pivot_root")) & (F.col("pivot_draw") < F.struct("draw", "key"))
+    carried = [F.col(c).alias(f"pivot_{c}") for c in ("key", "root", "buckets", *_OUTLINE)]
+    slices = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    outer = open_.filter("root != largest").select("bucket", slices, *carried)
+    dealt = open_.withColumn("slice", F.pmod(F.xxhash64("key"), F.col("slices")).cast("int"))
+    once = (F.col("root") == F.col("largest")) | (F.col("key") < F.col("pivot_key"))
     here = F.get(F.array_intersect("buckets", "pivot_buckets"), F.lit(0)) == F.col("bucket")
-    pairs = drawn.join(chosen, "bucket").filter(apart & _may_link() & here)
-    pairs = pairs.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct()
-    return pairs, drawn.filter(~turn).drop("draw", "root")
+    pairs = dealt.join(outer, ["bucket", "slice"]).filter((F.col("root") != F.col("pivot_root")) & once & _may_link() & here)
+    return pairs.select(F.least("key", "pivot_key").alias("a"), F.greatest("key", "pivot_key").alias("b"))
 
 
 def _own_shares(shingles: DataFrame) -> DataFrame:
@@ -310,18 +309,12 @@ def text_classes(texts: DataFrame) -> DataFrame:
     pivot = [F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in _OUTLINE]
     pairs = shared.select("*", *pivot).filter((F.col("key") != F.col("pivot.key")) & _may_link())
     pairs = pairs.select(F.least("pivot.key", "key").alias("a"), F.greatest("pivot.key", "key").alias("b")).distinct()
-    shared, tested, links, pivots = shared.drop("pivot"), [], [], _FIRST_PIVOTS
-    while True:
-        pairs = materialize(pairs, "pairs")
-        tested.append(pairs)
-        links.append(materialize(_verified(pairs, shingles), "links"))
-        roots = components(reduce(DataFrame.union, links))
-        open_ = materialize(_open_buckets(shared, roots), "open_buckets")
-        if open_.isEmpty():
-            return roots
-        pairs, shared = _more_pairs(open_, pivots)
-        pairs = pairs.join(reduce(DataFrame.union, tested), ["a", "b"], "left_anti")
-        pivots *= _MORE_PIVOTS
+    roots = components(_verified(materialize(pairs, "pairs"), shingles))
+    open_ = materialize(_open_buckets(shared.drop("pivot"), roots), "open_buckets")
+    if open_.isEmpty():
+        return roots
+    links = materialize(_verified(materialize(_pairs_between(open_), "pairs"), shingles), "links")
+    return components(links.union(roots.select(F.col("key").alias("a"), F.col("root").alias("b"))))
 
 
 def _key(text: Column) -> Column:
