@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from txguard.llm import language, near_duplicates, pieces, quality, secrets, token_totals
 from txguard.llm.queries import PIECE_MODEL, TOKENIZER, vocabulary
@@ -64,6 +65,19 @@ def test_near_duplicate_classes_equal_all_pairs(documents):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: least[r] for i, r in enumerate(roots)}
 
 
+def test_callers_columns_keep_their_values(documents):
+    rows = documents([(1, "one two three"), (2, "one two three"), (3, "token = made0up1value"), (4, "long " * 20)])
+    rows = rows.withColumns({"_key": F.col("doc_id") * 10, "_root": F.lit("r"), "_rules": F.lit("x")})
+    classes = near_duplicates.near_duplicate_classes(rows).collect()
+    found = secrets.find_secrets(rows).collect()
+    encoded = pieces.encode(rows, vocabulary(PIECE_MODEL), chunk_chars=64).collect()
+    for result in (classes, found, encoded):
+        assert sorted((r["doc_id"], r["_key"], r["_root"], r["_rules"]) for r in result) == [(i, i * 10, "r", "x") for i in (1, 2, 3, 4)]
+    assert {r["doc_id"]: r["class_id"] for r in classes} == {1: 1, 2: 1, 3: 3, 4: 4}
+    assert {r["doc_id"]: len(r["secrets"]) for r in found} == {1: 0, 2: 0, 3: 1, 4: 0}
+    assert {r["doc_id"] for r in near_duplicates.drop_near_duplicates(rows).collect()} == {1, 3, 4}
+
+
 def test_near_duplicates_of_odd_rows(documents):
     kept = near_duplicates.drop_near_duplicates(documents(ODD)).collect()
     assert Counter(r["text"] for r in kept) == Counter({None: 1, "": 1, " \t\n ": 1, "é": 1, "no id": 1})

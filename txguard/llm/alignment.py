@@ -196,7 +196,7 @@ def _count_links(ranks: bytes, pieces: bytes):
             return pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "count"])
 
         links, counts = _NO_LINKS, _NO_LINKS
-        for part in (p for batch in batches for p in _parts(batch)):
+        for part in (p for batch in batches for p in _parts(batch, 4_000_000)):
             block = Block(_aligner(ranks, pieces, grouped=False), part.column("text"))
             times = np.bincount(block.codes, minlength=len(block.found))
             links, counts = _summed(np.append(links, block.links), np.append(counts, np.repeat(times, block.sizes)))

@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txguard.llm.columns import unused_column
 from txguard.session import drop_stage, materialize
 
 SHINGLE_WORDS = 5
@@ -102,7 +103,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, count:
     return winner
 
 
-def _parts(batch: pa.RecordBatch, chars: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, chars: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` of about ``chars`` characters, one row at least."""
     size = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy())
     start = 0
@@ -322,17 +323,19 @@ def _key(text: Column) -> Column:
 
 
 def _classed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``class_id`` and ``_root``, which tells classes apart even
-    where ids are null or repeat (null for a null text)."""
-    keyed = docs.withColumn("_key", _key(F.col("text")))
-    texts = keyed.filter("text IS NOT NULL")
+    """``docs`` with ``class_id`` and ``_root`` (or the next unused name), which
+    tells classes apart even where ids are null or repeat (null for a null text)."""
+    key, root = unused_column(docs, "_key"), unused_column(docs, "_root")
+    keyed = docs.withColumn(key, _key(F.col("text")))
+    texts = keyed.filter("text IS NOT NULL").select(F.col(key).alias("_key"), "text", "doc_id")
     roots = text_classes(texts.select(F.col("_key").alias("key"), "text")).withColumnRenamed("key", "_key")
     ids = texts.groupBy("_key").agg(F.min("doc_id").alias("id"))
     rooted = ids.join(roots, "_key", "left").withColumn("_root", F.coalesce("root", "_key")).drop("root")
     rooted = materialize(rooted, "classes")
     classes = rooted.join(rooted.groupBy("_root").agg(F.min("id").alias("class_id")), "_root").drop("id")
+    classes = classes.withColumnsRenamed({"_key": key, "_root": root})
     class_id = F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
-    return keyed.join(classes, "_key", "left").withColumn("class_id", class_id).drop("_key")
+    return keyed.join(classes, key, "left").withColumn("class_id", class_id).drop(key)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -351,6 +354,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class of ``near_duplicate_classes``: the one with
     the least ``doc_id``. Null texts stay; of repeated rows one stays."""
     own = [f"`{c}`" for c in docs.columns]
-    first = F.col("doc_id").eqNullSafe(F.col("class_id")) & F.col("_root").isNotNull()
-    kept = _classed(docs.drop("class_id")).filter(first).dropDuplicates(["_root"])
+    root = unused_column(docs, "_root")
+    first = F.col("doc_id").eqNullSafe(F.col("class_id")) & F.col(root).isNotNull()
+    kept = _classed(docs.drop("class_id")).filter(first).dropDuplicates([root])
     return kept.select(*own).union(docs.filter("text IS NULL").select(*own))

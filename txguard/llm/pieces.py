@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txguard.llm.columns import unused_column
 from txguard.llm.near_duplicates import _parts
 from txguard.session import materialize
 
@@ -231,10 +232,11 @@ def encode(docs: DataFrame, model_file: str, chunk_chars: int = 65_536) -> DataF
     giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     schema = docs.select("*", F.array(F.lit(0)).alias("token_ids")).schema
     short = docs.filter(~giant).mapInArrow(_whole(model, schema.names), schema)
-    keyed = docs.filter(giant).withColumn("_key", F.md5("text"))
-    texts = keyed.select(F.col("_key").alias("key"), "text").dropDuplicates(["key"])
-    encoded = encode_giant(texts, model, chunk_chars).withColumnRenamed("key", "_key")
-    return short.unionByName(keyed.join(encoded, "_key").drop("_key"))
+    key = unused_column(docs, "_key")
+    keyed = docs.filter(giant).withColumn(key, F.md5("text"))
+    texts = keyed.select(F.col(key).alias("key"), "text").dropDuplicates(["key"])
+    encoded = encode_giant(texts, model, chunk_chars).withColumnRenamed("key", key)
+    return short.unionByName(keyed.join(encoded, key).drop(key))
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:

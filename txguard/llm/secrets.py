@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txguard.llm.columns import unused_column
 from txguard.llm.trigrams import trigram_query
 
 
@@ -118,15 +119,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     docs = docs.drop("secrets")
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.withColumn("_key", F.xxhash64(text))
+    key, held = unused_column(docs, "_key"), unused_column(docs, "_rules")
+    keyed = docs.withColumn(key, F.xxhash64(text))
     found = candidates(docs.select(F.xxhash64(text).alias("key"), text.alias("text")), rules)
     indexed = [all(trigram_query(r.pattern)) for r in rules]
     spans = []
     for n, rule in enumerate(rules):
         here = _spans(text, rule, n)
-        spans.append(F.when(F.array_contains("_rules", n), here).otherwise(F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")) if indexed[n] else here)
+        spans.append(F.when(F.array_contains(held, n), here).otherwise(F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")) if indexed[n] else here)
     return (
-        keyed.join(found.select(F.col("key").alias("_key"), F.col("rules").alias("_rules")), "_key", "left")
+        keyed.join(found.select(F.col("key").alias(key), F.col("rules").alias(held)), key, "left")
         .withColumn("secrets", F.sort_array(F.concat(*spans)))
         .select(*[F.col(f"`{c}`") for c in docs.columns], "secrets")
     )
