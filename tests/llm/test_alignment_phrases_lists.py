@@ -101,6 +101,14 @@ def test_collocations_equal_plain_counts(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_all_languages_are_counted_in_one_pass(spark):
+    rows = [(lang, f"{lang} one two, once {n}") for lang in ("de", "en", "fr") for n in range(4)]
+    counts = phrases.phrase_counts(spark.createDataFrame(rows, "lang string, text string"), least=4, buckets=1 << 18)
+    assert len({path.rpartition("/")[0] for path in counts.inputFiles()}) == 1
+    expected = [(x, p, 4) for x in ("de", "en", "fr") for p in (x, "one", "two", "once", f"{x} one", "one two", f"{x} one two")]
+    assert sorted(map(tuple, counts.filter("phrase IS NOT NULL").collect())) == sorted(expected)
+
+
 def test_a_trie_finds_its_strings():
     strings = ["a", "a b", "ab", "b", "é", "é a b"]
     trie = phrases.Trie(pa.array(strings))
