@@ -88,6 +88,17 @@ def test_trailing_totals_match_brute_force_with_a_hot_key(spark):
             assert got[i][f"{label}_sum"] == pytest.approx(s, rel=1e-12)
 
 
+def test_plain_windows_copy_few_rows_and_equal_those_by_blocks(spark):
+    # Invented series over three years: 20 keys with a row every few days.
+    rng = random.Random(11)
+    rows = [(i, i % 20, rng.randrange(0, 1100 * 86400), float(rng.randrange(1, 500))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "i long, k long, t long, v double")
+    lookbacks = {"d1": 86400, "d30": 30 * 86400}
+    assert windows._by_era(df, "k", "t", "v", lookbacks["d30"]).count() < 1.2 * len(rows)
+    plain, blocks = (windows.trailing_totals(df, "k", "t", "v", lookbacks, busy=busy).orderBy("i").collect() for busy in (10_000, 0))
+    assert plain == blocks and len(plain) == len(rows)
+
+
 def test_infinite_amount_makes_the_mean_infinite_without_nan(spark):
     # Invented rows: an infinite amount, then ordinary ones after and later.
     t = 5 * 86400
