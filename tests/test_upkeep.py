@@ -3,6 +3,7 @@ and does nothing the second time."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -93,3 +94,10 @@ def test_landed_files_of_a_folder(spark):
     assert added == {r[0] for r in scored.select("transaction_id").collect()}
     assert not added & {r[0] for r in stored_clean_table(spark, folder).select("transaction_id").collect()}
     assert [r[0] for r in scored.select("version").distinct().collect()] == [models.production_model(model_versions(spark, folder)).version]
+
+
+def test_refreshing_joins_no_rows_by_id(spark):
+    old, new = old_and_new(spark)
+    refreshed = upkeep.refreshed_features(features.build_features(old), new, [dt.date(2022, 10, 10)])
+    plan = refreshed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and not [line for line in plan.splitlines() if "Join" in line and "transaction_id" in line]
