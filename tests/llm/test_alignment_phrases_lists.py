@@ -137,6 +137,19 @@ def test_nearest_found_has_most_true_neighbours(spark):
     assert hits >= 0.9 * 20 * len(got)
 
 
+@pytest.mark.parametrize("kind", ["few directions", "many lengths"])
+def test_nearest_found_suits_its_search_to_the_vectors(spark, kind):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 8)) @ rng.normal(size=(8, 32)) if kind == "few directions" else rng.normal(size=(6000, 32))
+    vectors *= (rng.lognormal(0, 0.5, 6000) if kind == "many lengths" else 1 / np.linalg.norm(vectors, axis=1))[:, None]
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_lists.nearest_found(vector_lists.usable_vectors(frame), F.col("vec_id") % 20 == 0, list_rows=32).collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    true = [set(row[-20:].tolist()) for row in np.argsort(scores, axis=1)]
+    assert len(found) == 6000 and sum(r["vec_id"] in true[r["query_id"] // 20] for r in found) >= 0.9 * 6000
+
+
 def test_few_vectors_give_all_others(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0, -1.0])], "vec_id long, embedding array<float>")
     found = vector_lists.nearest_found(vector_lists.usable_vectors(frame), F.col("vec_id") == 0).collect()
