@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txguard import schemas as S
 from txguard.operators import features, windows
+from txguard.session import materialize
 
 T0 = dt.datetime(2022, 10, 10, 12, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -148,6 +149,15 @@ def test_feature_plan_has_no_python_and_no_single_partition_window(spark):
     assert "SinglePartition" not in plan
 
 
+def test_scoring_records_read_unused_columns_for_busy_customers_only(spark):
+    stored = materialize(_tx(spark, [(i, i * 7000, i % 4, i % 3, 1.0 + i, i % 2) for i in range(50)]))
+    records = features.scoring_records(features.build_features(stored))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len([line for line in scans if "tx_amount" in line]) >= 2
+    assert len([line for line in scans if "tx_fraud_scenario" in line]) == 1
+
+
 def test_no_shuffle_of_transactions_is_keyed_by_customer_or_terminal_alone(spark):
     import re
 
