@@ -21,3 +21,10 @@ def test_request_rejects_are_the_invalid_bodies(spark):
     judged = messages.validate_request_bodies(spark, folder)
     rejects = messages.request_rejects(spark, folder)
     assert {r["request_id"] for r in rejects.collect()} == {r["request_id"] for r in judged.where("NOT valid").collect()}
+
+
+def test_published_messages_are_stored_in_little_space(spark):
+    folder = data_dir("sf0.001")
+    published = messages.publish_messages_roundtrip(spark, folder)
+    assert sorted(published.collect()) == sorted(messages.encode_scoring_messages(spark, folder).collect())
+    assert all(".zstd." in file for file in published.inputFiles())
