@@ -103,6 +103,20 @@ def test_outlines_rule_no_near_pair_out(spark):
     assert sum(r["may"] for r in judged) < len(judged) / 2
 
 
+def test_texts_with_much_of_their_own_are_not_paired(spark):
+    """Texts that share a passage often repeated, but little else."""
+    rng = random.Random(5)
+    passage = (sentence(rng, 30) + " ") * 20
+    texts = [passage + " ".join(f"own{n}word{i}" for i in range(80)) for n in range(30)] + [passage]
+    batch = pa.RecordBatch.from_pydict({"key": pa.array([str(n).encode() for n in range(len(texts))]), "text": texts})
+    schema = ", ".join(["key binary, shingles array<long>, weights array<int>", *[f"{c} long" for c in near_duplicates._OUTLINE]])
+    rows = pa.Table.from_batches(near_duplicates._shingle_lists([batch])).to_pylist()
+    shares = near_duplicates._own_shares(spark.createDataFrame([tuple(r.values()) for r in rows], schema))
+    members = shares.selectExpr("*", "1L AS bucket", "key AS root", f"encode('{len(texts) - 1}', 'utf-8') AS largest", "array(1L) AS buckets", "1 AS slices")
+    pairs = {(bytes(r["a"]), bytes(r["b"])) for r in near_duplicates._pairs_between(members).collect()}
+    assert pairs == {(str(n).encode(), b"30") if str(n) < "30" else (b"30", str(n).encode()) for n in range(30)}
+
+
 def test_signatures_estimate_similarity():
     import numpy as np
     import pyarrow as pa
