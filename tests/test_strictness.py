@@ -131,3 +131,9 @@ def test_recovered_messages_are_former_rejects(spark):
     for r in rows:
         assert r["recovered"] == (r["reasons"] == []) == (r["p_fraud"] is not None) == (r["transaction_id"] is not None)
     assert 0 < sum(r["recovered"] for r in rows) < len(rows)
+
+
+def test_infinities_are_written_without_a_pattern_search(spark):
+    frame = spark.createDataFrame([(float("-inf"),), (float("inf"),), (1.0,)], "tx_amount double").select(encode_json(["tx_amount"]).alias("v"))
+    assert [r["v"] for r in frame.collect()] == ['{"tx_amount":-1e999}', '{"tx_amount":1e999}', '{"tx_amount":1.0}']
+    assert "regexp" not in frame._jdf.queryExecution().optimizedPlan().toString()
