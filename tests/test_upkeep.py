@@ -101,3 +101,10 @@ def test_refreshing_joins_no_rows_by_id(spark):
     refreshed = upkeep.refreshed_features(features.build_features(old), new, [dt.date(2022, 10, 10)])
     plan = refreshed._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan and not [line for line in plan.splitlines() if "Join" in line and "transaction_id" in line]
+
+
+def test_old_counts_travel_as_one_number(spark):
+    old, new = old_and_new(spark)
+    refreshed = upkeep.refreshed_features(features.build_features(old), new, [dt.date(2022, 10, 10)])
+    shuffled = [line for line in refreshed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "_before" in line]
+    assert shuffled and not [line for line in shuffled if "struct" in line]
