@@ -103,8 +103,10 @@ def test_refreshing_joins_no_rows_by_id(spark):
     assert "Join" in plan and not [line for line in plan.splitlines() if "Join" in line and "transaction_id" in line]
 
 
-def test_old_counts_travel_as_one_number(spark):
+def test_old_counts_travel_as_one_number(spark, monkeypatch):
     old, new = old_and_new(spark)
-    refreshed = upkeep.refreshed_features(features.build_features(old), new, [dt.date(2022, 10, 10)])
-    shuffled = [line for line in refreshed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "_before" in line]
-    assert shuffled and not [line for line in shuffled if "struct" in line]
+    build, carried = features.build_features, []
+    history = build(old)
+    monkeypatch.setattr(features, "build_features", lambda rows, **kept: carried.append(dict(rows.dtypes)["_before"]) or build(rows, **kept))
+    upkeep.refreshed_features(history, new, [dt.date(2022, 10, 10)])
+    assert carried == ["bigint"]
