@@ -63,6 +63,29 @@ def test_alignment_equals_all_pairs(documents):
     assert alignment.align_tokenizers(documents([]), vocabulary(TOKENIZER), vocabulary(PIECE_MODEL)).count() == 0
 
 
+def test_alignment_keeps_words_apart_at_any_white_space(documents):
+    rng = np.random.default_rng(5)
+    parts = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", " ", "\n", "a", "'s", "the", "é", "à", "12", "?!", "日本", "▁"]  # made up for the test
+    texts = ["".join(rng.choice(parts[: len(parts) - n % 2], 30)) for n in range(300)]
+    got = alignment.align_tokenizers(documents(list(enumerate(texts))), vocabulary(TOKENIZER), vocabulary(PIECE_MODEL)).orderBy("doc_id").collect()
+    names = [c.split()[0] for c in alignment.RESULTS.split(", ")]
+    assert [tuple(r[n] for n in names) for r in got] == plain_alignment(texts)
+
+
+def test_words_are_encoded_many_at_a_time():
+    aligner = alignment.Aligner(*(open(vocabulary(name), "rb").read() for name in (TOKENIZER, PIECE_MODEL)))
+    encoding, calls = aligner.a, []
+
+    class Counted:
+        def encode_ordinary(self, text):
+            calls.append(text)
+            return encoding.encode_ordinary(text)
+
+    aligner.a = Counted()
+    alignment.Block(aligner, pa.array([" ".join(f"word{n}" for n in range(1000))]))
+    assert "".join(calls).count("word") == 1000 and len(calls) < 50
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_shared_cuts_are_the_common_ends(seed):
     rng = np.random.default_rng(seed)
